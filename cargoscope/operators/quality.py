@@ -252,7 +252,7 @@ def approx_delay_quantiles(s: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: i
                     *[F.col("qs")[i].cast("int").alias(n) for i, n in enumerate(names)])
 
 
-def approx_column_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
+def approx_column_profile(tables: Mapping[str, DataFrame], rsd: float = 0.02) -> DataFrame:
     """Exact row and NULL counts and HyperLogLog distinct estimates per column, one pass per table."""
     frames = []
     for name, df in tables.items():
