@@ -1,17 +1,18 @@
-"""Exact grouped median for high-cardinality values, without gathering a group.
+"""Exact grouped percentiles for high-cardinality values, without gathering a group.
 
-``F.median`` keeps every distinct value of a group in one task's memory. That
-is fine for small integer domains such as delay days, but not for values
-like arrival lags in seconds, where a busy group can hold billions of
-distinct values. Here the median is found in two passes:
+``F.percentile`` keeps every distinct value of a group in one task's memory.
+That is fine for small integer domains such as delay days, but not for
+values like arrival lags or shipment values, where a busy group can hold
+billions of distinct values. Here a percentile (linear interpolation between
+the two closest ranks, as numpy's default) is found in two passes:
 
-1. ``percentile_approx`` brackets the middle ranks: its value at
-   ``0.5 - m/accuracy`` is at or below the lower middle value and its value at
-   ``0.5 + m/accuracy`` at or above the upper one (rank error is at most
-   ``n/accuracy``, and the summary is exact for small groups).
+1. One aggregation counts each group and, for groups larger than
+   ``accuracy``, brackets the needed ranks with ``percentile_approx`` at
+   ``q ± margin/accuracy`` (its rank error is at most ``n/accuracy``).
+   Smaller groups are bracketed by their minimum and maximum.
 2. A second aggregation counts the values below the bracket and gathers only
-   those inside it, about ``2·m·n/accuracy`` values per group, from which the
-   middle two are picked exactly.
+   those inside it: at most ``accuracy`` values for a small group and about
+   ``2·margin·n/accuracy`` for a large one, from which the two ranks are read.
 
 Both passes are hash aggregations with map-side partial aggregates.
 """
@@ -27,29 +28,47 @@ ACCURACY = 100_000
 MARGIN = 4
 
 
-def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
-                   accuracy: int = ACCURACY) -> DataFrame:
-    """``keys`` plus the exact median of ``value`` (mean of the middle two for even counts).
+def grouped_percentile(df: DataFrame, keys: Sequence[str], value: str, q: float, out: str,
+                       accuracy: int = ACCURACY) -> DataFrame:
+    """``keys`` plus the exact ``q`` percentile of ``value`` per group, linearly interpolated.
 
-    NULL values are ignored; a group with no values gets NULL.
+    NULL values are ignored; a group without values gets NULL. With no keys
+    the result is one row over the whole input.
     """
     keys = list(keys)
-    q = MARGIN / accuracy
+    if not keys:
+        one = grouped_percentile(df.withColumn("_all", F.lit(0)), ["_all"], value, q, out, accuracy)
+        return one.drop("_all")
+    d = MARGIN / accuracy
     v = F.col(value).cast("double")
-    bracket = df.groupBy(*keys).agg(
-        F.count(v).alias("_n"),
-        F.percentile_approx(v, [max(0.0, 0.5 - q), min(1.0, 0.5 + q)], accuracy).alias("_b"),
-    ).select(*keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    first = df.groupBy(*keys).agg(
+        F.count(v).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
+        F.percentile_approx(v, [max(0.0, q - d), min(1.0, q + d)], accuracy).alias("_b"),
+    )
+    big = F.col("_n") > accuracy
+    bracket = first.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], "_n",
+        F.when(big, F.col("_b")[0]).otherwise(F.col("_min")).alias("_lo"),
+        F.when(big, F.col("_b")[1]).otherwise(F.col("_max")).alias("_hi"),
+    )
     rows = df.select(*keys, v.alias("_v"))
-    b = bracket.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_n", "_lo", "_hi")
-    cond = [rows[k].eqNullSafe(b[f"_k_{k}"]) for k in keys]
-    picked = rows.join(b, cond, "inner").groupBy(*keys, "_n").agg(
+    cond = [rows[k].eqNullSafe(bracket[f"_k_{k}"]) for k in keys]
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    picked = rows.join(bracket, cond, "inner").groupBy(*keys, "_n").agg(
         F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.array_sort(F.collect_list(F.when((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")),
-                                           F.col("_v")))).alias("_mid"),
+        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_mid"),
     )
-    # 1-based ranks of the middle values, then positions inside the bracket.
-    k1 = F.floor((F.col("_n") + 1) / 2) - F.col("_below")
-    k2 = F.ceil((F.col("_n") + 1) / 2) - F.col("_below")
-    med = (F.element_at("_mid", k1.cast("int")) + F.element_at("_mid", k2.cast("int"))) / F.lit(2.0)
-    return picked.select(*keys, F.when(F.col("_n") > 0, med).alias(out))
+    # 0-based fractional position q·(n − 1); 1-based ranks of its neighbours inside the bracket.
+    pos = F.lit(q) * (F.col("_n") - 1)
+    lo_rank = (F.floor(pos) + 1 - F.col("_below")).cast("int")
+    hi_rank = (F.ceil(pos) + 1 - F.col("_below")).cast("int")
+    a = F.try_element_at("_mid", lo_rank)
+    b = F.try_element_at("_mid", hi_rank)
+    value_at = a + (pos - F.floor(pos)) * (b - a)
+    return picked.select(*keys, F.when(F.col("_n") > 0, value_at).alias(out))
+
+
+def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
+                   accuracy: int = ACCURACY) -> DataFrame:
+    """``keys`` plus the exact median of ``value`` (mean of the middle two for even counts)."""
+    return grouped_percentile(df, keys, value, 0.5, out, accuracy)
