@@ -102,14 +102,14 @@ def _train_classifier(spark: SparkSession, folder: str, path: str):
 
 def delay_bundle(spark: SparkSession, folder: str) -> classifier.Bundle:
     return registry.load_or_train(
-        spark, "delay_classifier", _inputs(folder),
+        spark, "delay_classifier-1", _inputs(folder),
         lambda path: _train_classifier(spark, folder, path),
         lambda path: classifier.Bundle.load(spark, f"{path}/bundle"))
 
 
 def train_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
     delay_bundle(spark, folder)
-    path = registry.model_path(spark, "delay_classifier", _inputs(folder))
+    path = registry.model_path(spark, "delay_classifier-1", _inputs(folder))
     return spark.read.parquet(f"{path}/report")
 
 
@@ -147,14 +147,14 @@ def _train_severity(spark: SparkSession, folder: str, path: str):
 
 def severity_bundle(spark: SparkSession, folder: str) -> regressor.SeverityBundle:
     return registry.load_or_train(
-        spark, "severity_model", _inputs(folder),
+        spark, "severity_model-1", _inputs(folder),
         lambda path: _train_severity(spark, folder, path),
         lambda path: regressor.SeverityBundle.load(spark, f"{path}/bundle"))
 
 
 def train_severity_model(spark: SparkSession, folder: str) -> DataFrame:
     severity_bundle(spark, folder)
-    path = registry.model_path(spark, "severity_model", _inputs(folder))
+    path = registry.model_path(spark, "severity_model-1", _inputs(folder))
     return spark.read.parquet(f"{path}/report").drop("median_baseline_mae")
 
 
@@ -246,7 +246,7 @@ def _train_forecaster(spark: SparkSession, folder: str, path: str):
 
 def forecaster(spark: SparkSession, folder: str) -> forecast.Forecaster:
     return registry.load_or_train(
-        spark, "stock_forecaster", _inputs(folder, INVENTORY_INPUTS),
+        spark, "stock_forecaster-2", _inputs(folder, INVENTORY_INPUTS),
         lambda path: _train_forecaster(spark, folder, path),
         lambda path: forecast.Forecaster.load(spark, f"{path}/forecaster"))
 
