@@ -2,8 +2,9 @@
 
 A model folder is ``<root>/models/<kind>/<fingerprint>``, where the kind
 carries a version that changes with the training code and the fingerprint
-hashes the paths, sizes and modification times of the input tables. Jobs that only apply a model (scoring, importance, actions) reuse a
-saved model for unchanged inputs instead of training again. A folder counts
+hashes the paths, sizes and modification times of the input tables. Jobs
+that only apply a model (scoring, importance, actions) reuse a saved model
+for unchanged inputs instead of training again. A folder counts
 only once its ``_DONE`` marker is written, after every part was saved.
 """
 
