@@ -64,7 +64,9 @@ def grouped_percentile(df: DataFrame, keys: Sequence[str], value: str, q: float,
     hi_rank = (F.ceil(pos) + 1 - F.col("_below")).cast("int")
     a = F.try_element_at("_mid", lo_rank)
     b = F.try_element_at("_mid", hi_rank)
-    value_at = a + (pos - F.floor(pos)) * (b - a)
+    t = pos - F.floor(pos)
+    # a·(1 − t) + b·t is exactly (a + b) / 2 at t = 0.5, as the SQL median computes it.
+    value_at = F.when(a == b, a).otherwise(a * (F.lit(1.0) - t) + b * t)
     return picked.select(*keys, F.when(F.col("_n") > 0, value_at).alias(out))
 
 
