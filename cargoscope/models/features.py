@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargoscope.functions import sqltext as q
 from cargoscope.functions.metrics import r_even
 from cargoscope.functions.quantiles import grouped_percentile
+from cargoscope.operators.clean import CTE_S
+from cargoscope.operators.views import CTE_V
 
 # Hub regions whose routes count as hotspots.
 HOTSPOT_REGIONS = ["Asia-Pacific", "Middle East"]
@@ -56,6 +59,11 @@ def nonzero(col: Column) -> Column:
     return F.when(col == 0, F.lit(1.0)).otherwise(col.cast("double"))
 
 
+def at_most(col: Column, cap: float) -> Column:
+    """``min(col, cap)`` that keeps NULL as NULL (``least`` would skip it)."""
+    return F.when(col > cap, F.lit(cap)).otherwise(col)
+
+
 def tier_number(col: str = "supplier_tier") -> Column:
     """The digit of Tier 1 to Tier 3; NULL for anything else."""
     return F.when(F.col(col).isin("Tier 1", "Tier 2", "Tier 3"), F.substring(F.col(col), 6, 1).cast("int"))
@@ -92,7 +100,7 @@ def delay_feature_columns(v: DataFrame) -> DataFrame:
         rf["hotspot"].alias("route_crosses_hotspot"),
         rf["cross"].alias("is_cross_region"),
         (value / nonzero(F.col("unit_weight_kg") * F.col("quantity_units"))).alias("value_per_kg"),
-        F.least(F.col("freight_cost_usd").cast("double") / nonzero(value), F.lit(5.0)).alias("freight_cost_ratio"),
+        at_most(F.col("freight_cost_usd").cast("double") / nonzero(value), 5.0).alias("freight_cost_ratio"),
         flag(F.quarter("ship_date").isin(1, 4)).alias("is_high_season"),
         tier_number().alias("supplier_tier_num"),
         flag(F.col("disruption_cause").isNotNull()).alias("in_disruption_window"),
@@ -111,7 +119,7 @@ def cap_value_per_kg(rows: DataFrame, cap: float | None) -> DataFrame:
     """Value per kg capped at ``cap``."""
     if cap is None:
         return rows
-    return rows.withColumn("value_per_kg", F.least(F.col("value_per_kg"), F.lit(float(cap))))
+    return rows.withColumn("value_per_kg", at_most(F.col("value_per_kg"), float(cap)))
 
 
 def delay_features(v: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -227,3 +235,96 @@ def supplier_risk_features(s: DataFrame, sup: DataFrame, min_rows: int = 3) -> D
         z(F.col("avg_lead_time_days")).cast("int").alias("avg_lead_time_days"),
         z(1 - F.col("reliability_score").cast("double")).alias("unreliability"),
     )
+
+
+# ----------------------------------------------------------- reference SQL
+
+def _flag_sql(cond: str) -> str:
+    return f"CASE WHEN {cond} THEN 1 WHEN NOT ({cond}) THEN 0 END"
+
+
+def _nonzero_sql(expr: str) -> str:
+    return f"CASE WHEN ({expr}) = 0 THEN 1.0 ELSE CAST(({expr}) AS DOUBLE) END"
+
+
+_HOT = ", ".join(f"'{r}'" for r in HOTSPOT_REGIONS)
+_TRAINABLE = ", ".join(f"'{s}'" for s in TRAINABLE_STATUSES)
+
+# DF: delay feature rows with their ship date, as DuckDB statements over the raw tables.
+CTE_DF = f"""
+T AS (
+  SELECT v.*, s2.planned_transit_days, sp2.avg_lead_time_days FROM V v
+  JOIN S s2 ON s2.shipment_id = v.shipment_id
+  JOIN dim_suppliers sp2 ON sp2.supplier_id = v.supplier_id
+  WHERE v.status IN ({_TRAINABLE})
+),
+CAP AS (SELECT quantile_cont(CAST(shipment_value_usd AS DOUBLE), 0.99) AS cap FROM T),
+DF0 AS (
+  SELECT shipment_id, CAST(is_delayed AS INTEGER) AS label, transport_mode, category AS product_category,
+         origin_region, destination_region, supplier_region,
+         CAST(quantity_units AS DOUBLE) AS quantity_units, CAST(shipment_value_usd AS DOUBLE) AS shipment_value_usd,
+         CAST(freight_cost_usd AS DOUBLE) AS freight_cost_usd,
+         CAST(planned_transit_days AS DOUBLE) AS planned_transit_days,
+         CAST(reliability_score AS DOUBLE) AS supplier_reliability,
+         CAST(avg_lead_time_days AS DOUBLE) AS supplier_lead_time, CAST(unit_weight_kg AS DOUBLE) AS unit_weight_kg,
+         CAST(month(ship_date) AS INTEGER) AS ship_month, CAST(quarter(ship_date) AS INTEGER) AS ship_quarter,
+         CAST(isodow(ship_date) - 1 AS INTEGER) AS ship_dow,
+         {_flag_sql(f"origin_region IN ({_HOT}) OR destination_region IN ({_HOT})")} AS route_crosses_hotspot,
+         {_flag_sql("origin_region <> destination_region")} AS is_cross_region,
+         CAST(shipment_value_usd AS DOUBLE) / {_nonzero_sql("unit_weight_kg * quantity_units")} AS vpk,
+         CAST(freight_cost_usd AS DOUBLE) / {_nonzero_sql("shipment_value_usd")} AS fcr,
+         {_flag_sql("quarter(ship_date) IN (1, 4)")} AS is_high_season,
+         CASE WHEN supplier_tier IN ('Tier 1', 'Tier 2', 'Tier 3')
+              THEN CAST(substr(supplier_tier, 6, 1) AS INTEGER) END AS supplier_tier_num,
+         {_flag_sql("disruption_cause IS NOT NULL")} AS in_disruption_window,
+         {_flag_sql("is_critical")} AS product_is_critical,
+         {_flag_sql("isodow(ship_date) >= 6")} AS ship_is_weekend,
+         ship_date
+  FROM T
+),
+DF AS (
+  SELECT shipment_id, label, {", ".join(DELAY_CATEGORICAL)},
+         {", ".join(c if c not in ("value_per_kg", "freight_cost_ratio") else
+                    ("CASE WHEN vpk > (SELECT cap FROM CAP) THEN (SELECT cap FROM CAP) ELSE vpk END AS value_per_kg"
+                     if c == "value_per_kg" else "CASE WHEN fcr > 5.0 THEN 5.0 ELSE fcr END AS freight_cost_ratio")
+                    for c in DELAY_NUMERIC)},
+         ship_date
+  FROM DF0
+)"""
+
+SUPPLIER_RISK_FEATURES_BODY = """
+R AS (
+  SELECT s.*, d.supplier_name, d.tier, d.region, d.avg_lead_time_days, d.reliability_score
+  FROM S s JOIN dim_suppliers d ON d.supplier_id = s.supplier_id WHERE s.status <> 'In Transit'
+),
+G AS (
+  SELECT supplier_id, supplier_name, tier, region, avg_lead_time_days, reliability_score,
+         count(*) AS total_shipments,
+         avg(CAST(is_delayed AS DOUBLE)) AS delay_rate,
+         avg(CASE WHEN disruption_cause IS NOT NULL THEN 1.0 ELSE 0.0 END) AS disruption_rate,
+         avg(CASE WHEN status = 'Cancelled' THEN 1.0 ELSE 0.0 END) AS cancellation_rate,
+         avg(delay_days) AS avg_delay_days, max(delay_days) AS max_delay_days,
+         max(delay_days) - min(delay_days) AS delay_range,
+         avg(CAST(shipment_value_usd AS DOUBLE)) AS avg_shipment_value,
+         avg(CAST(freight_cost_usd AS DOUBLE)) AS avg_freight_cost
+  FROM R GROUP BY ALL HAVING count(*) >= 3
+),
+SRF AS (
+  SELECT supplier_id, supplier_name, tier, region, total_shipments,
+         coalesce({re_delay}, 0) AS delay_rate, coalesce({re_disr}, 0) AS disruption_rate,
+         coalesce({re_canc}, 0) AS cancellation_rate, coalesce({re_avgd}, 0) AS avg_delay_days,
+         CAST(coalesce(max_delay_days, 0) AS INTEGER) AS max_delay_days,
+         CAST(coalesce(delay_range, 0) AS INTEGER) AS delay_range,
+         coalesce({re_val}, 0) AS avg_shipment_value, coalesce({re_fr}, 0) AS avg_freight_cost,
+         CAST(coalesce(avg_lead_time_days, 0) AS INTEGER) AS avg_lead_time_days,
+         coalesce(1 - CAST(reliability_score AS DOUBLE), 0) AS unreliability
+  FROM G
+)"""
+
+SUPPLIER_RISK_FEATURES_BODY = SUPPLIER_RISK_FEATURES_BODY.format(
+    re_delay=q.re("delay_rate", 4), re_disr=q.re("disruption_rate", 4), re_canc=q.re("cancellation_rate", 4),
+    re_avgd=q.re("avg_delay_days", 2), re_val=q.re("avg_shipment_value", 2), re_fr=q.re("avg_freight_cost", 2))
+CTE_SRF = f"{CTE_S},{SUPPLIER_RISK_FEATURES_BODY}"
+
+DELAY_FEATURES_SQL = f"WITH {CTE_V},{CTE_DF} SELECT * EXCLUDE (ship_date) FROM DF"
+SUPPLIER_RISK_FEATURES_SQL = f"WITH {CTE_SRF} SELECT * FROM SRF"

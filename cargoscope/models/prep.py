@@ -147,3 +147,41 @@ def apply_prep(rows: DataFrame, prep: Prep, scale: bool = False, keep: Sequence[
     cols = [_code(prep, c).alias(c) for c in prep.categorical]
     cols += [_numeric(prep, c, scale).alias(c) for c in prep.numeric]
     return rows.select(*keep, *cols)
+
+
+# ----------------------------------------------------------- reference SQL
+# The delay features' preprocessing, fitted on 2023 rows, as DuckDB statements.
+
+def _long_sql(cols: Sequence[str], cast: str) -> str:
+    return "\n    UNION ALL ".join(
+        f"SELECT shipment_id, ship_date, '{c}' AS feature, CAST({c} AS {cast}) AS value FROM DF" for c in cols)
+
+
+def _delay_sql():
+    from cargoscope.models.features import CTE_DF, DELAY_CATEGORICAL, DELAY_NUMERIC
+    from cargoscope.operators.views import CTE_V
+
+    base = f"WITH {CTE_V},{CTE_DF}"
+    codes = f"""{base},
+L AS ({_long_sql(DELAY_CATEGORICAL, "VARCHAR")}),
+C AS (SELECT feature, value, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS INTEGER) AS code
+      FROM (SELECT DISTINCT feature, value FROM L WHERE year(ship_date) = 2023 AND value IS NOT NULL))
+SELECT L.shipment_id, L.feature, L.value, CAST(coalesce(C.code, 0) AS INTEGER) AS code
+FROM L LEFT JOIN C ON C.feature = L.feature AND C.value = L.value"""
+    imputed = f"""L AS ({_long_sql(DELAY_NUMERIC, "DOUBLE")}),
+M AS (SELECT feature, median(value) AS median FROM L WHERE year(ship_date) = 2023 GROUP BY feature),
+Z AS (SELECT L.shipment_id, L.ship_date, L.feature, coalesce(L.value, M.median) AS value,
+             (L.value IS NULL AND M.median IS NOT NULL) AS filled
+      FROM L LEFT JOIN M ON M.feature = L.feature)"""
+    medians = f"{base},\n{imputed}\nSELECT shipment_id, feature, value, filled FROM Z"
+    scaled = f"""{base},
+{imputed},
+P AS (SELECT feature, avg(value) AS mean, stddev_pop(value) AS std FROM Z WHERE year(ship_date) = 2023
+      GROUP BY feature)
+SELECT Z.shipment_id, Z.feature,
+       CASE WHEN Z.value IS NULL THEN NULL WHEN P.std = 0 THEN 0.0 ELSE (Z.value - P.mean) / P.std END AS z
+FROM Z LEFT JOIN P ON P.feature = Z.feature"""
+    return codes, medians, scaled
+
+
+CATEGORY_ENCODING_SQL, MEDIAN_IMPUTATION_SQL, FEATURE_STANDARDIZATION_SQL = _delay_sql()

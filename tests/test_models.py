@@ -232,3 +232,23 @@ def test_load_star_tables(spark, request, folder, tmp_path):
     assert sorted(first.collect()) == sorted(again.collect())
     stored = load.read_stored(spark, str(tmp_path / "star"), "fact_shipments")
     assert math.isclose(stored.count(), first.filter("table_name = 'fact_shipments'").first()["rows_loaded"])
+
+
+SQL_CASES = [
+    ("delay_features", jobs.delay_features, "features", "DELAY_FEATURES_SQL"),
+    ("category_encoding", jobs.category_encoding, "prep", "CATEGORY_ENCODING_SQL"),
+    ("median_imputation", jobs.median_imputation, "prep", "MEDIAN_IMPUTATION_SQL"),
+    ("feature_standardization", jobs.feature_standardization, "prep", "FEATURE_STANDARDIZATION_SQL"),
+    ("supplier_risk_features", jobs.supplier_risk_features, "features", "SUPPLIER_RISK_FEATURES_SQL"),
+    ("supplier_risk_score", jobs.supplier_risk_score, "supplier_risk", "SUPPLIER_RISK_SCORE_SQL"),
+    ("stockout_alerts", jobs.stockout_alerts, "forecast", "STOCKOUT_ALERTS_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,job,module,const", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, folder, name, job, module, const):
+    import importlib
+    sql = getattr(importlib.import_module(f"cargoscope.models.{module}"), const)
+    path = request.getfixturevalue(folder)
+    assert_same(job(spark, path), duck(path), sql)
