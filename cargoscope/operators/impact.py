@@ -183,11 +183,10 @@ def impact_summary(monitoring: DataFrame, migration: DataFrame, buffer: DataFram
 
 def impact_sensitivity(summary: DataFrame, scenarios: Sequence[tuple[str, float]] = SCENARIOS) -> DataFrame:
     """Total benefit per year under each scenario factor, gross and net of investment."""
-    spark = summary.sparkSession
-    table = spark.createDataFrame([(n, float(f)) for n, f in scenarios], "scenario string, factor double")
-    totals = summary.filter(F.col("initiative") == "total").select("year", "benefit", "investment")
+    cases = F.array(*[F.struct(F.lit(n).alias("scenario"), F.lit(float(f)).alias("factor")) for n, f in scenarios])
+    totals = summary.filter(F.col("initiative") == "total").select("year", "benefit", "investment", F.inline(cases))
     gross = F.col("factor") * F.col("benefit")
-    return totals.crossJoin(F.broadcast(table)).select(
+    return totals.select(
         "year", "scenario", "factor", gross.alias("gross"), (gross - F.col("investment")).alias("net"))
 
 
