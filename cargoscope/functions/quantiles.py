@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 100_000
+ACCURACY = 20_000
 MARGIN = 4
 
 

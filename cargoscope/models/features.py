@@ -328,3 +328,39 @@ CTE_SRF = f"{CTE_S},{SUPPLIER_RISK_FEATURES_BODY}"
 
 DELAY_FEATURES_SQL = f"WITH {CTE_V},{CTE_DF} SELECT * EXCLUDE (ship_date) FROM DF"
 SUPPLIER_RISK_FEATURES_SQL = f"WITH {CTE_SRF} SELECT * FROM SRF"
+
+
+def _ts_sql() -> str:
+    from cargoscope.operators.views import CTE_IV
+
+    w = "PARTITION BY product_id, warehouse_id ORDER BY date"
+    p7 = f"({w} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"
+    p30 = f"({w} ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)"
+    full7 = f"count(stock_level) OVER {p7} = 7"
+    cols = ["product_id", "warehouse_id", "date", *FORECAST_NUMERIC, *FORECAST_CATEGORICAL, "target_30"]
+    lags = ",\n         ".join(f"lag(stock_level, {k}) OVER ({w}) AS stock_lag_{k}d" for k in (1, 3, 7, 14, 30))
+    return f"""WITH {CTE_IV},
+X AS (SELECT *, row_number() OVER ({w}) AS pos, count(*) OVER (PARTITION BY product_id, warehouse_id) AS n FROM IV),
+F AS (
+  SELECT product_id, warehouse_id, date, stock_level,
+         {lags},
+         CASE WHEN {full7} THEN avg(stock_level) OVER {p7} END AS rolling_mean_7d,
+         CASE WHEN count(stock_level) OVER {p30} = 30 THEN avg(stock_level) OVER {p30} END AS rolling_mean_30d,
+         CASE WHEN {full7} THEN stddev_samp(stock_level) OVER {p7} END AS rolling_std_7d,
+         CASE WHEN count(daily_demand_units) OVER {p7} = 7 THEN avg(daily_demand_units) OVER {p7} END
+           AS rolling_demand_7d,
+         CASE WHEN {full7} THEN regr_slope(stock_level, pos) OVER {p7} END AS stock_trend,
+         stock_level / {_nonzero_sql("optimal_stock_level")} AS stock_to_optimal_ratio,
+         greatest((stock_level - reorder_point) / {_nonzero_sql("daily_demand_units")}, 0.0) AS days_to_reorder,
+         daily_demand_units, daily_receipt_units, optimal_stock_level, reorder_point, lead_time_days,
+         CAST(isodow(date) - 1 AS INTEGER) AS day_of_week, CAST(day(date) AS INTEGER) AS day_of_month,
+         CAST(month(date) AS INTEGER) AS month, {_flag_sql("day(date) >= 25")} AS is_month_end,
+         {_flag_sql("is_critical")} AS is_critical, category, region,
+         lead(stock_level, 30) OVER ({w}) AS target_30, n
+  FROM X
+)
+SELECT {", ".join(cols)} FROM F
+WHERE n >= 60 AND {" AND ".join(f"{c} IS NOT NULL" for c in cols)}"""
+
+
+INVENTORY_TS_FEATURES_SQL = _ts_sql()

@@ -252,3 +252,10 @@ def test_matches_reference_sql(spark, request, folder, name, job, module, const)
     sql = getattr(importlib.import_module(f"cargoscope.models.{module}"), const)
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), duck(path), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_inventory_ts_features_sql(spark, request, folder):
+    from cargoscope.models.features import INVENTORY_TS_FEATURES_SQL
+    path = request.getfixturevalue(folder)
+    assert_same(jobs.inventory_ts_features(spark, path), duck(path), INVENTORY_TS_FEATURES_SQL)
