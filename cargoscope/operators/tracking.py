@@ -70,6 +70,29 @@ def eta_slippage(updates: DataFrame, s: DataFrame) -> DataFrame:
     )
 
 
+def eta_accuracy(updates: DataFrame, s: DataFrame) -> DataFrame:
+    """Per carrier and mode: how close the last carried ETA came to the actual delivery date.
+
+    Delivered shipments with an actual delivery date and at least one update
+    carrying an ETA; error = actual date − last ETA in days (positive: later
+    than promised). One aggregation per shipment, a join on shipment id, and
+    one aggregation per carrier and mode.
+    """
+    last = updates.filter(F.col("eta_date").isNotNull()).groupBy("shipment_id").agg(
+        F.max(F.struct("event_time", "update_id", "eta_date")).alias("u"))
+    done = s.filter((F.col("status") == "Delivered") & F.col("actual_delivery_date").isNotNull()).select(
+        "shipment_id", "carrier_name", "transport_mode", "actual_delivery_date")
+    err = done.join(last, "shipment_id").select(
+        "carrier_name", "transport_mode", F.datediff("actual_delivery_date", "u.eta_date").alias("error_days"))
+    return err.groupBy("carrier_name", "transport_mode").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.avg(F.abs("error_days")).alias("mean_abs_error_days"),
+        F.avg("error_days").alias("mean_error_days"),
+        F.avg((F.abs("error_days") <= 1).cast("double")).alias("within_one_day_share"),
+        F.max(F.abs("error_days")).alias("max_abs_error_days"),
+    )
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The latest update of every shipment: greatest event_time, then greatest update_id."""
     g = updates.groupBy("shipment_id").agg(F.max(F.struct("event_time", "update_id", "status")).alias("u"))
@@ -168,3 +191,16 @@ SELECT S.* REPLACE (CASE WHEN l.status IN ({", ".join(f"'{x}'" for x in FINAL_ST
        l.event_time AS last_event_time, l.update_id AS last_update_id
 FROM S LEFT JOIN l ON l.shipment_id = S.shipment_id
 """
+
+ETA_ACCURACY_SQL = f"""
+WITH {CTE_S},
+u AS (SELECT shipment_id, eta_date FROM shipment_updates WHERE eta_date IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY event_time DESC, update_id DESC) = 1),
+e AS (SELECT S.carrier_name, S.transport_mode, CAST(S.actual_delivery_date - u.eta_date AS INTEGER) AS error_days
+      FROM S JOIN u ON u.shipment_id = S.shipment_id
+      WHERE S.status = 'Delivered' AND S.actual_delivery_date IS NOT NULL)
+SELECT carrier_name, transport_mode, count(*) AS shipments, avg(abs(error_days)) AS mean_abs_error_days,
+       avg(error_days) AS mean_error_days, avg(CASE WHEN abs(error_days) <= 1 THEN 1.0 ELSE 0.0 END) AS within_one_day_share,
+       max(abs(error_days)) AS max_abs_error_days
+FROM e GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ from tests.oracle import assert_same, duck
 CASES = [
     ("tracking_arrival_lag", jobs.tracking_arrival_lag, tracking.TRACKING_ARRIVAL_LAG_SQL),
     ("eta_slippage", jobs.eta_slippage, tracking.ETA_SLIPPAGE_SQL),
+    ("eta_accuracy", jobs.eta_accuracy, tracking.ETA_ACCURACY_SQL),
     ("apply_tracking_updates", jobs.apply_tracking_updates, tracking.APPLY_TRACKING_UPDATES_SQL),
     ("inventory_daily_merge", jobs.inventory_daily_merge, INVENTORY_CLEAN_SQL),
     ("tracking_delay_alerts", jobs.tracking_delay_alerts, ts.TRACKING_DELAY_ALERTS_SQL),
