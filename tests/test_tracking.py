@@ -94,3 +94,16 @@ def test_alert_stream_resumes_without_loss_or_repeats(spark, odd):
     ts.change_writer(table, ts.first_alert_per_shipment)(batch, 0)
     got = ts.read_delay_alerts(spark, table, shipments(spark, odd))
     assert_same(got, duck(odd), ts.TRACKING_DELAY_ALERTS_SQL)
+
+
+def test_window_stream_resumes_in_arrival_order(spark, odd):
+    updates = star(spark, odd).updates
+    run = tempfile.mkdtemp(dir="/tmp")
+    feed, table, ckpt = f"{run}/feed", f"{run}/windows", f"{run}/ckpt"
+    cut = updates.select(F.percentile_approx("ingest_time", 0.5)).first()[0]
+    updates.filter(F.col("ingest_time") < cut).write.parquet(f"{feed}/a")
+    ts.run_status_windows(spark, f"{feed}/*", table, ckpt)
+    # The rest of the feed arrives later; its late rows stay within the ten-day allowance.
+    updates.filter(F.col("ingest_time") >= cut).write.parquet(f"{feed}/b")
+    ts.run_status_windows(spark, f"{feed}/*", table, ckpt)
+    assert_same(ts.read_status_windows(spark, table), duck(odd), ts.TRACKING_STATUS_WINDOWS_SQL)
