@@ -7,8 +7,10 @@ overwrites its own folder, so nothing is counted twice, and the checkpoint
 records which files were read, so nothing is lost. Folders without Spark's
 ``_SUCCESS`` marker are writes that stopped part-way and readers skip them.
 
-The table a reader sees is the reduction of all complete change folders per
-key. Every reduction used here (min or max of a struct, latest count of a
+The table a reader sees is the reduction, per key, of the newest complete
+snapshot and the complete change folders written after it; ``compact`` folds
+them into a new snapshot so reads stay proportional to the table, not to
+its history. Every reduction used here (min or max of a struct, latest count of a
 window) is idempotent and order-free, so late and repeated updates give the
 same table as a batch computation over the whole feed. There is no unbounded
 state store: the only state is the set of change folders.
@@ -54,19 +56,33 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def complete_changes(spark: SparkSession, table: str) -> list[str]:
-    """Paths of the change folders of ``table`` whose write finished."""
-    fs, root, jvm = _fs(spark, f"{table}/changes")
+def _batch_of(path: str) -> int:
+    return int(path.rstrip("/").rsplit("=", 1)[1])
+
+
+def _complete_children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    fs, root, jvm = _fs(spark, folder)
     if not fs.exists(root):
         return []
     out = []
     for st in fs.listStatus(root):
-        if st.isDirectory() and st.getPath().getName().startswith("batch="):
+        if st.isDirectory() and st.getPath().getName().startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(st.getPath().toString())
     return sorted(out)
 
 
+def latest_snapshot(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    """(last batch folded in, path) of the newest complete snapshot of ``table``, if any."""
+    snaps = _complete_children(spark, f"{table}/snapshots", "upto=")
+    return (_batch_of(snaps[-1]), snaps[-1]) if snaps else None
+
+
+def complete_changes(spark: SparkSession, table: str, after: int = -1) -> list[str]:
+    """Paths of the change folders of ``table`` whose write finished, for batches after ``after``."""
+    return [p for p in _complete_children(spark, f"{table}/changes", "batch=") if _batch_of(p) > after]
+
+
 def change_writer(table: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing ``reduce(batch)`` to the batch's own change folder."""
 
@@ -90,12 +106,34 @@ def run_to_end(stream: DataFrame, table: str, reduce: Callable[[DataFrame], Data
 
 
 def read_changes(spark: SparkSession, table: str, schema) -> DataFrame:
-    paths = complete_changes(spark, table)
+    """The newest complete snapshot (if any) plus every complete change folder written after it."""
+    snap = latest_snapshot(spark, table)
+    upto, paths = (snap[0], [snap[1]]) if snap else (-1, [])
+    paths += complete_changes(spark, table, after=upto)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
+def compact(spark: SparkSession, table: str, schema, fold: Callable[[DataFrame], DataFrame]) -> str | None:
+    """Fold the snapshot and the complete changes into a new snapshot; returns its path.
+
+    ``fold`` reduces change rows to one row per key with the same columns, so
+    later readers start from the snapshot and read only newer changes. Older
+    folders are left in place; a retention job may remove them once no reader
+    needs them.
+    """
+    snap = latest_snapshot(spark, table)
+    upto = snap[0] if snap else -1
+    newer = complete_changes(spark, table, after=upto)
+    if not newer:
+        return snap[1] if snap else None
+    last = max(_batch_of(p) for p in newer)
+    path = f"{table}/snapshots/upto={last:012d}"
+    fold(read_changes(spark, table, schema)).write.mode("overwrite").parquet(path)
+    return path
+
+
 # ------------------------------------------------------------ delay alerts
 
 _ALERT_FIELDS = ["event_time", "update_id", "status", "delay_days_estimate"]
@@ -122,10 +160,17 @@ def run_delay_alerts(spark: SparkSession, feed: str, table: str, checkpoint: str
     run_to_end(stream, table, first_alert_per_shipment, checkpoint)
 
 
+def _first_alerts(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("shipment_id").agg(F.min("a").alias("a"))
+
+
+def compact_delay_alerts(spark: SparkSession, table: str) -> str | None:
+    return compact(spark, table, _alert_change_schema(spark), _first_alerts)
+
+
 def read_delay_alerts(spark: SparkSession, table: str, shipments: DataFrame) -> DataFrame:
     """The alert table: one row per alerted shipment with its mode and carrier from ``shipments``."""
-    changes = read_changes(spark, table, _alert_change_schema(spark))
-    first = changes.groupBy("shipment_id").agg(F.min("a").alias("a"))
+    first = _first_alerts(read_changes(spark, table, _alert_change_schema(spark)))
     ship = shipments.select("shipment_id", "transport_mode", "carrier_name")
     return first.join(ship, "shipment_id", "left").select(
         "shipment_id",
@@ -155,10 +200,21 @@ def run_status_state(spark: SparkSession, feed: str, table: str, checkpoint: str
     run_to_end(stream, table, latest_per_shipment, checkpoint)
 
 
+def _state_schema(spark: SparkSession):
+    return latest_per_shipment(spark.createDataFrame([], SHIPMENT_UPDATES)).schema
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("shipment_id").agg(F.max("u").alias("u"))
+
+
+def compact_status_state(spark: SparkSession, table: str) -> str | None:
+    return compact(spark, table, _state_schema(spark), _latest)
+
+
 def read_status_state(spark: SparkSession, table: str) -> DataFrame:
     """One row per shipment: its latest known update, by event time."""
-    schema = latest_per_shipment(spark.createDataFrame([], SHIPMENT_UPDATES)).schema
-    latest = read_changes(spark, table, schema).groupBy("shipment_id").agg(F.max("u").alias("u"))
+    latest = _latest(read_changes(spark, table, _state_schema(spark)))
     return latest.select("shipment_id", *[F.col(f"u.{c}").alias(c) for c in _STATE_FIELDS])
 
 

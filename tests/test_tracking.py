@@ -107,3 +107,22 @@ def test_window_stream_resumes_in_arrival_order(spark, odd):
     updates.filter(F.col("ingest_time") >= cut).write.parquet(f"{feed}/b")
     ts.run_status_windows(spark, f"{feed}/*", table, ckpt)
     assert_same(ts.read_status_windows(spark, table), duck(odd), ts.TRACKING_STATUS_WINDOWS_SQL)
+
+
+def test_compacted_tables_read_the_same(spark, odd):
+    updates = star(spark, odd).updates
+    run = tempfile.mkdtemp(dir="/tmp")
+    feed, alerts, state = f"{run}/feed", f"{run}/alerts", f"{run}/state"
+    parts = updates.withColumn("_p", F.pmod(F.hash("update_id"), F.lit(3)))
+    for i in range(3):
+        parts.filter(F.col("_p") == i).drop("_p").write.parquet(f"{feed}/p{i}")
+        ts.run_delay_alerts(spark, f"{feed}/*", alerts, f"{run}/ck_a")
+        ts.run_status_state(spark, f"{feed}/*", state, f"{run}/ck_s")
+        if i == 1:
+            ts.compact_delay_alerts(spark, alerts)
+            ts.compact_status_state(spark, state)
+    upto, _ = ts.latest_snapshot(spark, alerts)
+    assert ts.complete_changes(spark, alerts, after=upto)  # the last part is read from its change folder
+    con = duck(odd)
+    assert_same(ts.read_delay_alerts(spark, alerts, shipments(spark, odd)), con, ts.TRACKING_DELAY_ALERTS_SQL)
+    assert_same(ts.read_status_state(spark, state), con, ts.TRACKING_STATUS_STREAM_SQL)
