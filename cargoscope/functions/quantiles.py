@@ -14,28 +14,46 @@ the two closest ranks, as numpy's default) is found in two passes:
    those inside it: at most ``accuracy`` values for a small group and about
    ``2·margin·n/accuracy`` for a large one, from which the two ranks are read.
 
+By default the accuracy is sized from the largest group, so the gathered
+bracket stays near ``BRACKET_TARGET`` values up to groups of ten billion.
+
 Both passes are hash aggregations with map-side partial aggregates.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 20_000
+MAX_ACCURACY = 1_000_000
 MARGIN = 4
+# Values per group the second pass may gather; the accuracy grows with the largest group to keep it.
+BRACKET_TARGET = 100_000
+
+
+def choose_accuracy(largest_group: int) -> int:
+    """An accuracy whose bracket holds about ``BRACKET_TARGET`` values for the largest group."""
+    need = math.ceil(2 * MARGIN * largest_group / BRACKET_TARGET)
+    return int(min(MAX_ACCURACY, max(ACCURACY, need)))
 
 
 def grouped_percentile(df: DataFrame, keys: Sequence[str], value: str, q: float, out: str,
-                       accuracy: int = ACCURACY) -> DataFrame:
+                       accuracy: int | None = None) -> DataFrame:
     """``keys`` plus the exact ``q`` percentile of ``value`` per group, linearly interpolated.
 
     NULL values are ignored; a group without values gets NULL. With no keys
-    the result is one row over the whole input.
+    the result is one row over the whole input. Without an ``accuracy``, one
+    counting aggregation first sizes it to the largest group.
     """
     keys = list(keys)
+    if accuracy is None:
+        sizes = df.groupBy(*keys).agg(F.count(F.col(value)).alias("_n")) if keys else df.select(
+            F.count(F.col(value)).alias("_n"))
+        accuracy = choose_accuracy(sizes.agg(F.max("_n")).first()[0] or 0)
     if not keys:
         one = grouped_percentile(df.withColumn("_all", F.lit(0)), ["_all"], value, q, out, accuracy)
         return one.drop("_all")
@@ -71,6 +89,6 @@ def grouped_percentile(df: DataFrame, keys: Sequence[str], value: str, q: float,
 
 
 def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
-                   accuracy: int = ACCURACY) -> DataFrame:
+                   accuracy: int | None = None) -> DataFrame:
     """``keys`` plus the exact median of ``value`` (mean of the middle two for even counts)."""
     return grouped_percentile(df, keys, value, 0.5, out, accuracy)

@@ -259,3 +259,10 @@ def test_inventory_ts_features_sql(spark, request, folder):
     from cargoscope.models.features import INVENTORY_TS_FEATURES_SQL
     path = request.getfixturevalue(folder)
     assert_same(jobs.inventory_ts_features(spark, path), duck(path), INVENTORY_TS_FEATURES_SQL)
+
+
+def test_accuracy_grows_with_the_largest_group():
+    from cargoscope.functions.quantiles import BRACKET_TARGET, choose_accuracy
+    assert choose_accuracy(0) == 20_000
+    assert choose_accuracy(10**10) == 800_000 and 8 * 10**10 / 800_000 <= BRACKET_TARGET
+    assert choose_accuracy(10**13) == 1_000_000
