@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster deployment should carry; tests use the same ones on local[*].
 RECOMMENDED_CONF = {
@@ -34,33 +33,42 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "car
     return spark
 
 
+# The private storage folder of each local application that has no configured one.
+_local_roots: dict[str, str] = {}
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored tables, models, exports and checkpoints.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local session without
-    that setting gets a fresh private folder, which is then set as the
-    checkpoint directory so ``DataFrame.checkpoint`` works too.
+    that setting gets a fresh private folder, the same one for as long as the
+    application runs; it also becomes the checkpoint directory, so
+    ``DataFrame.checkpoint`` works too.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        # setCheckpointDir adds a per-application subfolder; store beside it.
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="cargoscope-")
-    sc.setCheckpointDir(root)
-    return root
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if sc.applicationId not in _local_roots:
+            _local_roots[sc.applicationId] = "file://" + tempfile.mkdtemp(prefix="cargoscope-")
+        root = _local_roots[sc.applicationId]
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder under the storage root for one run of one job."""
-    path = f"{storage_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The path of a new folder under the storage root for one run of one job; Spark's writers create it."""
+    return f"{storage_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write a table to the storage root and read it back.
+
+    The copy cuts the lineage: when an executor is lost, later stages reread it
+    instead of computing it again.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
