@@ -46,8 +46,8 @@ def write_shards(
 ) -> DataFrame:
     """Write the shuffled shards as Parquet under ``path`` and read them back.
 
-    ``shard`` and ``slot`` give a document's place; slots of a shard run from 0
-    without gaps.
+    ``shard``, ``bucket`` and ``place`` give a document's position; ``with_slots``
+    numbers the documents of a shard.
     """
     docs = docs.drop("shard", "slot", "bucket", "place")
     total = docs.agg(F.sum(record_size(F.col("text")))).first()[0] or 0
@@ -67,8 +67,14 @@ def write_shards(
     )
     shuffled.select("record.row.*", "bucket", "place", "shard").write.partitionBy("shard").parquet(path)
     schema = T.StructType(docs.schema.fields + [T.StructField(c, T.IntegerType()) for c in ("bucket", "place", "shard")])
-    written = docs.sparkSession.read.schema(schema).parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
 
+
+def with_slots(written: DataFrame) -> DataFrame:
+    """Replace bucket and place by ``slot``, which runs from 0 without gaps in each shard.
+
+    Select the needed columns first: the rows are shuffled to meet the starts of their buckets.
+    """
     earlier = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         written.groupBy("shard", "bucket")
@@ -86,12 +92,20 @@ def sharded_documents(spark: SparkSession, folder: str, shards: int = SHARDS, se
     """Place of every document in the written shards, and its shard if there were one more."""
     docs = read_table(spark, folder, "documents")
     written = write_shards(docs, run_folder(spark, "shards"), shards, seed=seed)
-    return written.select(
+    digests = written.select(
         "doc_id",
         record_size(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        "shard",
+        "bucket",
+        "place",
+    )
+    return with_slots(digests).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("key").alias("law"),
-        F.col("shard").cast("int"),
-        F.col("slot").cast("long"),
+        "shard",
+        "slot",
         shard_of(F.col("doc_id"), shards + 1, seed).cast("int").alias("grown_shard"),
     )
