@@ -30,7 +30,8 @@ ORDERS = (1, 2)
 # Labelled documents that the target model learns from, at most.
 TARGET_DOCUMENTS = 20_000
 SHARPNESS = 50.0
-PRIOR = 4.0
+# Weight of the model of all text in the target model, against the target's own counts.
+PRIOR = 0.25
 
 
 def _features(column: pa.Array, buckets: int) -> Iterator[np.ndarray]:
@@ -66,15 +67,15 @@ def ngram_counts(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
 def log_ratios(counts: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """Log ratio of the two models for each bucket; there are ``buckets`` of them, whatever the corpus.
 
-    The target model starts from the model of all text, worth ``PRIOR`` n-grams a
-    bucket, so n-grams that a small target sample lacks count little.
+    The target model holds a share of the model of all text, so n-grams that a
+    small target sample happens to lack don't rule a document out.
     """
     every, target = np.ones(buckets), np.zeros(buckets)
     for row in counts.collect():
         every[row["bucket"]] += row["n"]
         target[row["bucket"]] += row["n_target"]
     every /= every.sum()
-    target += PRIOR * buckets * every
+    target += max(1.0, PRIOR * target.sum()) * every
     return np.log(target / target.sum()) - np.log(every)
 
 
