@@ -14,10 +14,11 @@ the two closest ranks, as numpy's default) is found in two passes:
    those inside it: at most ``accuracy`` values for a small group and about
    ``2·margin·n/accuracy`` for a large one, from which the two ranks are read.
 
-By default the accuracy is sized from the largest group, so the gathered
-bracket stays near ``BRACKET_TARGET`` values up to groups of ten billion.
+Rows inside the bracket are counted per distinct value first, so ties never pile up:
+only value-count pairs are gathered. The nearest value on each side of the bracket
+is kept too, which makes the pick exact for groups of any size.
 
-Both passes are hash aggregations with map-side partial aggregates.
+All passes are hash aggregations with map-side partial aggregates.
 """
 
 from __future__ import annotations
@@ -28,60 +29,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 20_000
-MAX_ACCURACY = 1_000_000
+ACCURACY = 100_000
 MARGIN = 4
-# Values per group the second pass may gather; the accuracy grows with the largest group to keep it.
-BRACKET_TARGET = 100_000
-
-
-def choose_accuracy(largest_group: int) -> int:
-    """An accuracy whose bracket holds about ``BRACKET_TARGET`` values for the largest group."""
-    need = math.ceil(2 * MARGIN * largest_group / BRACKET_TARGET)
-    return int(min(MAX_ACCURACY, max(ACCURACY, need)))
 
 
 def grouped_percentile(df: DataFrame, keys: Sequence[str], value: str, q: float, out: str,
-                       accuracy: int | None = None) -> DataFrame:
+                       accuracy: int = ACCURACY) -> DataFrame:
     """``keys`` plus the exact ``q`` percentile of ``value`` per group, linearly interpolated.
 
     NULL values are ignored; a group without values gets NULL. With no keys
-    the result is one row over the whole input. Without an ``accuracy``, one
-    counting aggregation first sizes it to the largest group.
+    the result is one row over the whole input.
     """
     keys = list(keys)
-    if accuracy is None:
-        sizes = df.groupBy(*keys).agg(F.count(F.col(value)).alias("_n")) if keys else df.select(
-            F.count(F.col(value)).alias("_n"))
-        accuracy = choose_accuracy(sizes.agg(F.max("_n")).first()[0] or 0)
     if not keys:
         one = grouped_percentile(df.withColumn("_all", F.lit(0)), ["_all"], value, q, out, accuracy)
         return one.drop("_all")
     d = MARGIN / accuracy
     v = F.col(value).cast("double")
-    first = df.groupBy(*keys).agg(
-        F.count(v).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
+    bracket = df.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
+        F.count(v).alias("_n"),
         F.percentile_approx(v, [max(0.0, q - d), min(1.0, q + d)], accuracy).alias("_b"),
     )
-    big = F.col("_n") > accuracy
-    bracket = first.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], "_n",
-        F.when(big, F.col("_b")[0]).otherwise(F.col("_min")).alias("_lo"),
-        F.when(big, F.col("_b")[1]).otherwise(F.col("_max")).alias("_hi"),
-    )
     rows = df.select(*keys, v.alias("_v"))
     cond = [rows[k].eqNullSafe(bracket[f"_k_{k}"]) for k in keys]
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    picked = rows.join(bracket, cond, "inner").groupBy(*keys, "_n").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("_v")))).alias("_mid"),
+    under, over = F.col("_v") < F.col("_b")[0], F.col("_v") > F.col("_b")[1]
+    counted = rows.join(bracket, cond, "inner").groupBy(*keys, "_n", F.when(~under & ~over, F.col("_v")).alias("_m")).agg(
+        F.count("_v").alias("_c"), F.count_if(under).alias("_below"),
+        F.max(F.when(under, F.col("_v"))).alias("_left"), F.min(F.when(over, F.col("_v"))).alias("_right"),
     )
+    picked = counted.groupBy(*keys, "_n").agg(
+        F.sum("_below").alias("_below"), F.max("_left").alias("_left"), F.min("_right").alias("_right"),
+        F.array_sort(F.collect_list(F.when(F.col("_m").isNotNull(), F.struct("_m", "_c")))).alias("_mid"),
+    )
+
+    def at(rank):
+        """The value at a rank counted from the first one inside the bracket."""
+        start = F.struct(F.lit(0).cast("long").alias("seen"), F.col("_right").alias("value"))
+        found = F.aggregate("_mid", start, lambda acc, x: F.when(acc["seen"] >= rank, acc).otherwise(
+            F.struct((acc["seen"] + x["_c"]).alias("seen"), x["_m"].alias("value"))))
+        return F.when(rank < 1, F.col("_left")).when(found["seen"] < rank, F.col("_right")).otherwise(found["value"])
+
     # 0-based fractional position q·(n − 1); 1-based ranks of its neighbours inside the bracket.
     pos = F.lit(q) * (F.col("_n") - 1)
-    lo_rank = (F.floor(pos) + 1 - F.col("_below")).cast("int")
-    hi_rank = (F.ceil(pos) + 1 - F.col("_below")).cast("int")
-    a = F.try_element_at("_mid", lo_rank)
-    b = F.try_element_at("_mid", hi_rank)
+    a = at(F.floor(pos) + 1 - F.col("_below"))
+    b = at(F.ceil(pos) + 1 - F.col("_below"))
     t = pos - F.floor(pos)
     # a·(1 − t) + b·t is exactly (a + b) / 2 at t = 0.5, as the SQL median computes it.
     value_at = F.when(a == b, a).otherwise(a * (F.lit(1.0) - t) + b * t)
@@ -89,6 +80,6 @@ def grouped_percentile(df: DataFrame, keys: Sequence[str], value: str, q: float,
 
 
 def grouped_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median",
-                   accuracy: int | None = None) -> DataFrame:
+                   accuracy: int = ACCURACY) -> DataFrame:
     """``keys`` plus the exact median of ``value`` (mean of the middle two for even counts)."""
     return grouped_percentile(df, keys, value, 0.5, out, accuracy)

@@ -128,8 +128,8 @@ def shipment_scores(spark: SparkSession, folder: str) -> DataFrame:
 def score_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Score every shipment, export the scores as headered CSV and return them read back from it."""
     out = f"{run_folder(spark, 'shipment_scores')}/scores.csv"
-    shipment_scores(spark, folder).write.option("header", True).csv(out)
-    return spark.read.option("header", True).schema(SCORES_SCHEMA).csv(out)
+    shipment_scores(spark, folder).write.options(**AS_IS).csv(out)
+    return spark.read.options(**AS_IS).schema(SCORES_SCHEMA).csv(out)
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,9 +198,12 @@ def risk_score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return supplier_risk.risk_score_distribution(supplier_risk_score(spark, folder), star(spark, folder).suppliers)
 
 
+# Text goes to CSV and back as it is, with any spaces around it.
+AS_IS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 RISK_TABLE_SCHEMA = ("supplier_id string, supplier_name string, tier string, region string, risk_score double, "
                      "risk_tier string, is_anomaly boolean, delay_rate double, avg_delay_days double, "
-                     "total_shipments bigint, rank int, band string")
+                     "total_shipments bigint")
 
 
 def supplier_risk_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,11 +218,14 @@ def supplier_risk_job(spark: SparkSession, folder: str) -> DataFrame:
     tiers = supplier_risk.supplier_risk_tiers(scores)
     anomalies = supplier_risk.supplier_anomalies(scores)
     table = supplier_risk.supplier_risk_table(feats, scores, tiers, anomalies)
-    table.write.option("header", True).csv(f"{run}/supplier_risk.csv")
-    ranked = spark.read.option("header", True).schema(RISK_TABLE_SCHEMA).csv(f"{run}/supplier_risk.csv")
+    table.write.parquet(f"{run}/table")
+    table = spark.read.parquet(f"{run}/table")
+    table.drop("rank", "band").write.options(**AS_IS).csv(f"{run}/supplier_risk.csv")
+    ranked = spark.read.options(**AS_IS).schema(RISK_TABLE_SCHEMA).csv(f"{run}/supplier_risk.csv").join(
+        table.select("supplier_id", "rank", "band"), "supplier_id")
     counts = ranked.groupBy(F.lit("risk_tier").alias("kind"), F.col("risk_tier").alias("name")).count().unionByName(
         ranked.groupBy(F.lit("anomaly").alias("kind"), F.col("is_anomaly").cast("string").alias("name")).count())
-    counts.coalesce(1).write.option("header", True).csv(f"{run}/counts.csv")
+    counts.coalesce(1).write.options(**AS_IS).csv(f"{run}/counts.csv")
     return ranked
 
 
@@ -255,8 +261,8 @@ def inventory_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast every series 30 days ahead, export the table as headered CSV and return it read back."""
     table = forecast.forecast_table(inventory_ts_features(spark, folder), forecaster(spark, folder))
     out = f"{run_folder(spark, 'stock_forecast')}/forecast.csv"
-    table.write.option("header", True).csv(out)
-    return spark.read.option("header", True).schema(FORECAST_SCHEMA).csv(out)
+    table.write.options(**AS_IS).csv(out)
+    return spark.read.options(**AS_IS).schema(FORECAST_SCHEMA).csv(out)
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,19 +184,22 @@ def read_delay_alerts(spark: SparkSession, table: str, shipments: DataFrame) ->
 
 # ------------------------------------------------------ current status table
 
-_STATE_FIELDS = ["event_time", "update_id", "status", "location_warehouse_id", "eta_date",
-                 "delay_days_estimate", "source", "ingest_time"]
+_STATE_FIELDS = ["event_time", "update_id", "status", "location_warehouse_id", "eta_date", "delay_days_estimate"]
 
 
 def latest_per_shipment(updates: DataFrame) -> DataFrame:
-    """Latest update per shipment (greatest event time, then greatest update id)."""
-    return updates.groupBy("shipment_id").agg(F.max(F.struct(*_STATE_FIELDS)).alias("u"))
+    """Per shipment, its latest update (greatest event time, then greatest update id), their number and first time."""
+    return updates.groupBy("shipment_id").agg(
+        F.max(F.struct(*_STATE_FIELDS)).alias("u"), F.count(F.lit(1)).alias("updates"),
+        F.min("event_time").alias("first_event_time"))
 
 
 def run_status_state(spark: SparkSession, feed: str, table: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> None:
     """Bring the current-state table at ``table`` up to date with the feed."""
     stream = read_updates_stream(spark, feed, max_files_per_trigger)
+    # Repeated deliveries are dropped before a batch is counted, so finished batches simply add up.
+    stream = stream.withWatermark("event_time", "10 days").dropDuplicatesWithinWatermark(["update_id"])
     run_to_end(stream, table, latest_per_shipment, checkpoint)
 
 
@@ -205,7 +208,8 @@ def _state_schema(spark: SparkSession):
 
 
 def _latest(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("shipment_id").agg(F.max("u").alias("u"))
+    return changes.groupBy("shipment_id").agg(
+        F.max("u").alias("u"), F.sum("updates").alias("updates"), F.min("first_event_time").alias("first_event_time"))
 
 
 def compact_status_state(spark: SparkSession, table: str) -> str | None:
@@ -215,13 +219,15 @@ def compact_status_state(spark: SparkSession, table: str) -> str | None:
 def read_status_state(spark: SparkSession, table: str) -> DataFrame:
     """One row per shipment: its latest known update, by event time."""
     latest = _latest(read_changes(spark, table, _state_schema(spark)))
-    return latest.select("shipment_id", *[F.col(f"u.{c}").alias(c) for c in _STATE_FIELDS])
+    return latest.select(
+        "shipment_id", "u.status", "u.location_warehouse_id", "u.eta_date", "u.delay_days_estimate",
+        F.col("u.event_time").alias("last_event_time"), "updates", "first_event_time")
 
 
 # ------------------------------------------------------ hourly status counts
 
 def hourly_status_counts(stream: DataFrame, lateness: str = "10 days") -> DataFrame:
-    """Distinct updates per event-time hour and status, as a stateful streaming aggregation.
+    """Distinct and late updates per event-time hour, status and shipment, as a stateful streaming aggregation.
 
     The watermark lets updates arrive up to ``lateness`` after the newest
     event seen; copies of an update are dropped within that horizon, and the
@@ -230,9 +236,11 @@ def hourly_status_counts(stream: DataFrame, lateness: str = "10 days") -> DataFr
     return (
         stream.withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["update_id"])
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "status")
-        .agg(F.count(F.lit(1)).alias("updates"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "status", "updates")
+        .groupBy(F.window("event_time", "1 hour").alias("w"), "status", "shipment_id")
+        .agg(F.count(F.lit(1)).alias("updates"),
+             F.count_if(F.col("ingest_time") > F.col("event_time") + F.expr("INTERVAL 24 HOURS")).alias("late_updates"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "status", "shipment_id",
+                "updates", "late_updates")
     )
 
 
@@ -248,16 +256,18 @@ def run_status_windows(spark: SparkSession, feed: str, table: str, checkpoint: s
 
 
 def read_status_windows(spark: SparkSession, table: str) -> DataFrame:
-    """Hourly counts: for every window and status, the value of the newest batch that changed it."""
+    """Hourly counts per status, summed over shipments; the newest batch that changed a count holds it."""
     paths = complete_changes(spark, table)
-    schema = "window_start timestamp, window_end timestamp, status string, updates bigint"
-    if not paths:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*paths).withColumn(
-        "batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("bigint"))
-    latest = rows.groupBy("window_start", "window_end", "status").agg(
-        F.max(F.struct("batch", "updates")).alias("b"))
-    return latest.select("window_start", "window_end", "status", F.col("b.updates").alias("updates"))
+    keys = ["window_start", "window_end", "status"]
+    schema = "window_start timestamp, window_end timestamp, status string, shipment_id string, updates bigint, late_updates bigint"
+    if paths:
+        rows = spark.read.schema(schema).parquet(*paths)
+    else:
+        rows = spark.createDataFrame([], schema)
+    rows = rows.withColumn("batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).try_cast("bigint"))
+    latest = rows.groupBy(*keys, "shipment_id").agg(F.max(F.struct("batch", "updates", "late_updates")).alias("b"))
+    return latest.groupBy(*keys).agg(
+        F.sum("b.updates").alias("updates"), F.count(F.lit(1)).alias("shipments"), F.sum("b.late_updates").alias("late_updates"))
 
 
 # ----------------------------------------------------------- reference SQL
@@ -275,15 +285,21 @@ FROM a LEFT JOIN S ON S.shipment_id = a.shipment_id
 """
 
 TRACKING_STATUS_STREAM_SQL = """
-SELECT shipment_id, event_time, update_id, status, location_warehouse_id, eta_date, delay_days_estimate,
-       source, ingest_time
-FROM shipment_updates
-QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY event_time DESC, update_id DESC) = 1
+SELECT shipment_id, status, location_warehouse_id, eta_date, delay_days_estimate,
+       last_event_time, updates, first_event_time
+FROM (
+  SELECT shipment_id, status, location_warehouse_id, eta_date, delay_days_estimate, event_time AS last_event_time,
+         row_number() OVER (PARTITION BY shipment_id ORDER BY event_time DESC, update_id DESC) AS k
+  FROM shipment_updates)
+JOIN (SELECT shipment_id, count(DISTINCT update_id) AS updates, min(event_time) AS first_event_time
+      FROM shipment_updates GROUP BY shipment_id) USING (shipment_id)
+WHERE k = 1
 """
 
 TRACKING_STATUS_WINDOWS_SQL = """
 SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
        time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
-       status, count(DISTINCT update_id) AS updates
+       status, count(DISTINCT update_id) AS updates, count(DISTINCT shipment_id) AS shipments,
+       count(DISTINCT CASE WHEN ingest_time > event_time + INTERVAL 24 HOUR THEN update_id END) AS late_updates
 FROM shipment_updates GROUP BY 1, 2, 3
 """

@@ -261,8 +261,11 @@ def test_inventory_ts_features_sql(spark, request, folder):
     assert_same(jobs.inventory_ts_features(spark, path), duck(path), INVENTORY_TS_FEATURES_SQL)
 
 
-def test_accuracy_grows_with_the_largest_group():
-    from cargoscope.functions.quantiles import BRACKET_TARGET, choose_accuracy
-    assert choose_accuracy(0) == 20_000
-    assert choose_accuracy(10**10) == 800_000 and 8 * 10**10 / 800_000 <= BRACKET_TARGET
-    assert choose_accuracy(10**13) == 1_000_000
+def test_percentile_of_heavily_tied_values(spark):
+    """Ties are counted, not gathered: one value holds three quarters of the rows."""
+    rows = spark.range(400_000).select(
+        F.lit("a").alias("k"), F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(-1).cast("double").alias("v"))
+    values = np.array([i if i % 4 == 0 else -1 for i in range(400_000)], float)
+    for q in (0.1, 0.75, 0.9):
+        got = grouped_percentile(rows, ["k"], "v", q, "p").first()["p"]
+        assert got == pytest.approx(np.quantile(values, q))
