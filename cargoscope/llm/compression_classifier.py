@@ -126,9 +126,8 @@ def fit(texts: list[str], toxic: list[bool]) -> Model | None:
     """Train on half of the texts and calibrate on the other half."""
     if len(set(toxic)) < 2:
         return None
-    half = [(t, y) for i, (t, y) in enumerate(zip(texts, toxic, strict=True)) if i % 2 == 0]
-    if len({y for _, y in half}) < 2:
-        half = list(zip(texts, toxic, strict=True))
+    taught = {i for label in (True, False) for i in [i for i, y in enumerate(toxic) if y == label][::2]}
+    half = [(texts[i], toxic[i]) for i in sorted(taught)]
     plain = [w for t, y in half if not y for w in _windows(t)[:8]]
     ordinary = _trained(plain[:20_000], DICTIONARY_BYTES)
     telling = telling_words([t for t, _ in half], [y for _, y in half])
@@ -136,7 +135,7 @@ def fit(texts: list[str], toxic: list[bool]) -> Model | None:
     model = ordinary, marked + ordinary
     pair = _compressor(model[0]), _compressor(model[1])
     gains = [_gains(t, *pair) for t in texts]
-    rest = [i for i in range(len(texts)) if i % 2 == 1] or list(range(len(texts)))
+    rest = [i for i in range(len(texts)) if i not in taught] or list(range(len(texts)))
     y = np.array([toxic[i] for i in rest], float)
     best = None
     for threshold in (1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 8.0):
