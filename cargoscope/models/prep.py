@@ -2,10 +2,9 @@
 
 Each step is fitted on the fitting rows with one aggregation and yields a
 small table of parameters (a code per category value, a median, mean and
-deviation per feature). The parameters are bounded by the number of
-distinct category values and features, not by the data, so they are read to
-the driver once and applied as literal maps and constants inside generated
-code. The long outputs (one row per shipment and feature) exist for audit
+deviation per feature). Constants, a few for each feature, are read to the
+driver once and applied inside generated code; category codes stay a stored
+table and are joined, whatever its size. The long outputs (one row per shipment and feature) exist for audit
 and reporting; models use the wide form from ``apply_prep``.
 """
 
@@ -13,15 +12,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargoscope.functions.quantiles import grouped_median
-
-# Largest category vocabulary read to the driver; beyond it the codes are joined instead.
-MAX_VOCABULARY = 100_000
+from cargoscope.session import stored
 
 
 def _long(df: DataFrame, key: str, cols: Sequence[str], cast: str) -> DataFrame:
@@ -72,11 +69,11 @@ def standardize_long(imputed_long: DataFrame, scaler: DataFrame, key: str = "shi
 
 @dataclass
 class Prep:
-    """Fitted parameters of one model's preprocessing, small enough to keep beside the model."""
+    """Fitted preprocessing of one model: a table of category codes and the constants of each feature."""
 
     categorical: list[str]
     numeric: list[str]
-    codes: dict[str, dict[str, int]] = field(default_factory=dict)
+    codes: DataFrame
     medians: dict[str, float | None] = field(default_factory=dict)
     means: dict[str, float | None] = field(default_factory=dict)
     stds: dict[str, float | None] = field(default_factory=dict)
@@ -85,57 +82,50 @@ class Prep:
     def features(self) -> list[str]:
         return [*self.categorical, *self.numeric]
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self), sort_keys=True)
-
-    @staticmethod
-    def from_json(text: str) -> Prep:
-        return Prep(**json.loads(text))
-
     def save(self, spark: SparkSession, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "prep string").coalesce(1).write.mode("overwrite").text(path)
+        self.codes.write.mode("overwrite").parquet(f"{path}/codes")
+        constants = json.dumps({k: v for k, v in vars(self).items() if k != "codes"}, sort_keys=True)
+        spark.createDataFrame([(constants,)], "prep string").coalesce(1).write.mode("overwrite").text(f"{path}/constants")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> Prep:
-        return Prep.from_json(spark.read.text(path).first()[0])
+        constants = json.loads(spark.read.text(f"{path}/constants").first()[0])
+        return Prep(codes=spark.read.parquet(f"{path}/codes"), **constants)
 
 
 def fit_prep(fit_rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str],
              scale: bool = False, key: str = "shipment_id") -> Prep:
-    """Fit codes and medians (and, with ``scale``, mean and deviation) on ``fit_rows``."""
-    prep = Prep(list(categorical), list(numeric))
-    codes = fit_codes(fit_rows.select(key, *categorical), categorical)
-    if codes.count() > MAX_VOCABULARY:
-        raise ValueError("category vocabulary too large to apply as literal maps")
-    for r in codes.collect():
-        prep.codes.setdefault(r["feature"], {})[r["value"]] = int(r["code"])
-    medians = fit_medians(fit_rows, numeric, key)
-    prep.medians = {r["feature"]: r["median"] for r in medians.collect()}
+    """Fit codes and medians (and, with ``scale``, mean and deviation of every feature) on ``fit_rows``."""
+    codes = stored(fit_codes(fit_rows.select(key, *categorical), categorical), "category_codes")
+    prep = Prep(list(categorical), list(numeric), codes)
+    prep.medians = {r["feature"]: r["median"] for r in fit_medians(fit_rows, numeric, key).collect()}
     if scale:
-        imputed = impute_long(fit_rows, medians, numeric, key)
-        for r in fit_scaler(imputed).collect():
-            prep.means[r["feature"]] = r["mean"]
-            prep.stds[r["feature"]] = r["std"]
+        stats = apply_prep(fit_rows, prep).agg(*[F.array(F.avg(c), F.stddev_pop(c)).alias(c) for c in prep.features])
+        for feature, (mean, std) in stats.first().asDict().items():
+            prep.means[feature], prep.stds[feature] = mean, std
     return prep
 
 
-def _code(prep: Prep, col: str) -> Column:
-    vocab = prep.codes.get(col, {})
-    if not vocab:
-        return F.lit(0.0)
-    m = F.create_map(*[x for k, v in sorted(vocab.items()) for x in (F.lit(k), F.lit(v))])
-    return F.coalesce(F.try_element_at(m, F.col(col).cast("string")), F.lit(0)).cast("double")
+def _with_codes(rows: DataFrame, prep: Prep) -> DataFrame:
+    """``rows`` plus a column ``_code_<feature>`` per category, NULL for unseen and NULL values."""
+    for c in prep.categorical:
+        codes = prep.codes.filter(F.col("feature") == c).select(
+            F.col("value").alias(f"_value_{c}"), F.col("code").alias(f"_code_{c}"))
+        rows = rows.join(codes, F.col(c).cast("string") == F.col(f"_value_{c}"), "left")
+    return rows
 
 
-def _numeric(prep: Prep, col: str, scale: bool) -> Column:
+def _imputed(prep: Prep, col: str) -> Column:
     med = prep.medians.get(col)
     x = F.col(col).cast("double")
-    if med is not None:
-        x = F.coalesce(x, F.lit(float(med)))
-    if scale and col in prep.means and prep.means[col] is not None:
-        std = prep.stds.get(col) or 0.0
-        x = F.lit(0.0) if std == 0 else (x - F.lit(prep.means[col])) / F.lit(std)
-    return x
+    return x if med is None else F.coalesce(x, F.lit(float(med)))
+
+
+def _scaled(prep: Prep, col: str, x: Column) -> Column:
+    if prep.means.get(col) is None:
+        return x
+    std = prep.stds.get(col) or 0.0
+    return F.lit(0.0) if std == 0 else (x - F.lit(prep.means[col])) / F.lit(std)
 
 
 def apply_prep(rows: DataFrame, prep: Prep, scale: bool = False, keep: Sequence[str] = ()) -> DataFrame:
@@ -144,9 +134,10 @@ def apply_prep(rows: DataFrame, prep: Prep, scale: bool = False, keep: Sequence[
     A kept column that is also a feature appears once, as the feature.
     """
     keep = [k for k in keep if k not in prep.features]
-    cols = [_code(prep, c).alias(c) for c in prep.categorical]
-    cols += [_numeric(prep, c, scale).alias(c) for c in prep.numeric]
-    return rows.select(*keep, *cols)
+    values = {c: F.coalesce(f"_code_{c}", F.lit(0)).cast("double") for c in prep.categorical}
+    values |= {c: _imputed(prep, c) for c in prep.numeric}
+    return _with_codes(rows, prep).select(
+        *keep, *[(_scaled(prep, c, x) if scale else x).alias(c) for c, x in values.items()])
 
 
 # ----------------------------------------------------------- reference SQL

@@ -10,13 +10,13 @@ only once its ``_DONE`` marker is written, after every part was saved.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
 from cargoscope.session import storage_root
+from cargoscope.sources.store import fingerprint
 
 T = TypeVar("T")
 
@@ -27,16 +27,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    h = hashlib.sha256()
-    for path in sorted(paths):
-        fs, p = _fs(spark, path)
-        status = fs.getFileStatus(p)
-        size = fs.getContentSummary(p).getLength()
-        h.update(f"{status.getPath().toString()}|{size}|{status.getModificationTime()}\n".encode())
-    return h.hexdigest()[:20]
-
-
 def model_path(spark: SparkSession, kind: str, inputs: Sequence[str]) -> str:
     return f"{storage_root(spark)}/models/{kind}/{fingerprint(spark, inputs)}"
 

@@ -14,7 +14,7 @@ from cargoscope.models.features import DELAY_CATEGORICAL, DELAY_NUMERIC, VIEW_EX
 from cargoscope.operators.scoring import scores_from_probability
 from cargoscope.plans.common import inventory_rows, shipments, star, view
 from cargoscope.session import run_folder
-from cargoscope.sources import load
+from cargoscope.sources import load, store
 
 SHIPMENT_INPUTS = ["fact_shipments", "dim_suppliers", "dim_products", "dim_warehouses"]
 
@@ -102,14 +102,14 @@ def _train_classifier(spark: SparkSession, folder: str, path: str):
 
 def delay_bundle(spark: SparkSession, folder: str) -> classifier.Bundle:
     return registry.load_or_train(
-        spark, "delay_classifier-1", _inputs(folder),
+        spark, "delay_classifier-2", _inputs(folder),
         lambda path: _train_classifier(spark, folder, path),
         lambda path: classifier.Bundle.load(spark, f"{path}/bundle"))
 
 
 def train_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
     delay_bundle(spark, folder)
-    path = registry.model_path(spark, "delay_classifier-1", _inputs(folder))
+    path = registry.model_path(spark, "delay_classifier-2", _inputs(folder))
     return spark.read.parquet(f"{path}/report")
 
 
@@ -147,14 +147,14 @@ def _train_severity(spark: SparkSession, folder: str, path: str):
 
 def severity_bundle(spark: SparkSession, folder: str) -> regressor.SeverityBundle:
     return registry.load_or_train(
-        spark, "severity_model-1", _inputs(folder),
+        spark, "severity_model-2", _inputs(folder),
         lambda path: _train_severity(spark, folder, path),
         lambda path: regressor.SeverityBundle.load(spark, f"{path}/bundle"))
 
 
 def train_severity_model(spark: SparkSession, folder: str) -> DataFrame:
     severity_bundle(spark, folder)
-    path = registry.model_path(spark, "severity_model-1", _inputs(folder))
+    path = registry.model_path(spark, "severity_model-2", _inputs(folder))
     return spark.read.parquet(f"{path}/report").drop("median_baseline_mae")
 
 
@@ -252,7 +252,7 @@ def _train_forecaster(spark: SparkSession, folder: str, path: str):
 
 def forecaster(spark: SparkSession, folder: str) -> forecast.Forecaster:
     return registry.load_or_train(
-        spark, "stock_forecaster-2", _inputs(folder, INVENTORY_INPUTS),
+        spark, "stock_forecaster-3", _inputs(folder, INVENTORY_INPUTS),
         lambda path: _train_forecaster(spark, folder, path),
         lambda path: forecast.Forecaster.load(spark, f"{path}/forecaster"))
 
@@ -271,6 +271,6 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ loading
 
-def load_star_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the raw tables into a new stored star under the storage root and report the counts."""
-    return load.load_star_tables(spark, folder, run_folder(spark, "star"))
+def load_star_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Replace the stored star of this folder, by default under the storage root, and report the counts."""
+    return load.load_star_tables(spark, folder, root or store.home(spark, "star", folder))

@@ -1,18 +1,20 @@
 """Jobs over the tracking feed: batch reports, merges into stored tables and streaming tables.
 
-Jobs that maintain a table write it under a new run folder of the storage
-root (the cluster's ``spark.checkpoint.dir``) and return a lazy read of it.
+Jobs that maintain a table keep it in one folder under the storage root (the
+cluster's ``spark.checkpoint.dir``), or where the caller says, and return a lazy
+read of it. Calling a job again continues from what is stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cargoscope.operators import tracking
 from cargoscope.plans.common import shipments, star
-from cargoscope.session import run_folder
 from cargoscope.sources import store
+from cargoscope.sources.schemas import RAW_SCHEMAS
 from cargoscope.streaming import tracking_stream as ts
 
 
@@ -46,47 +48,79 @@ def apply_tracking_updates_to(spark: SparkSession, table: str, updates: DataFram
     return store.replace_table(tracking.merge_tracking(stored, updates), table)
 
 
-def apply_tracking_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the whole feed into a new stored shipment table and return its published columns."""
-    table = f"{run_folder(spark, 'shipment_status')}/shipments"
+def apply_tracking_updates(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the feed into the stored shipment table and return its published columns.
+
+    By default every state of the raw shipments has one stored table.
+    """
+    if table is None:
+        table = store.home(spark, "shipment_status", store.fingerprint(spark, [f"{folder}/fact_shipments.parquet"]))
     apply_tracking_updates_to(spark, table, star(spark, folder).updates, shipments(spark, folder))
     return tracking.shipment_status_table(store.read_table(spark, table))
 
 
-def merge_inventory_batch(spark: SparkSession, table: str, batch: DataFrame) -> str:
-    """Upsert one batch of stock rows into the stored inventory table ``table``."""
-    return store.replace_table(tracking.merge_inventory(store.read_table(spark, table), batch), table)
+STORED_INVENTORY = StructType([*RAW_SCHEMAS["fact_inventory"], StructField("month", StringType())])
+
+
+def stored_inventory(spark: SparkSession, table: str) -> DataFrame:
+    """The stored inventory table."""
+    return store.read_partitions(spark, table, STORED_INVENTORY).select(*tracking.INVENTORY_COLUMNS)
+
+
+def merge_inventory_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
+    """Upsert a batch of stock rows into the stored inventory table.
+
+    The table is partitioned by month; only the months of the batch are read and rewritten.
+    """
+    month = F.date_format("date", "yyyy-MM")
+    months = batch.select(month.alias("_month")).distinct()
+    before = store.read_partitions(spark, table, STORED_INVENTORY)
+    before = before.join(months, before["month"].eqNullSafe(months["_month"]), "left_semi")
+    store.replace_partitions(tracking.merge_inventory(before, batch).withColumn("month", month), table, "month")
 
 
-def inventory_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the stock history into a new stored inventory table.
+def inventory_daily_merge(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the stock history into the stored inventory table.
 
-    The upsert keeps, per key, the row with the greatest record id, which is
-    associative, commutative and idempotent, so the daily batches of a
-    backfill are applied together as one upsert; a daily run passes the
-    day's rows to ``merge_inventory_batch``.
+    The date is part of the key, so the daily batches of a history never meet and
+    are applied side by side; a daily run passes the day's rows to
+    ``merge_inventory_batch``. By default every state of the raw stock rows has
+    one stored table.
     """
-    table = f"{run_folder(spark, 'inventory_store')}/inventory"
+    if table is None:
+        table = store.home(spark, "inventory_store", store.fingerprint(spark, [f"{folder}/fact_inventory.parquet"]))
     merge_inventory_batch(spark, table, star(spark, folder).inventory)
-    return store.read_table(spark, table)
+    return stored_inventory(spark, table)
+
 
+def _stream_home(spark: SparkSession, job: str, folder: str) -> str:
+    return store.home(spark, job, store.fingerprint(spark, [feed_path(folder)]))
 
-def tracking_delay_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the alert stream over the feed to its end and return the alert table."""
-    run = run_folder(spark, "delay_alerts")
-    ts.run_delay_alerts(spark, feed_path(folder), f"{run}/alerts", f"{run}/checkpoint")
-    return ts.read_delay_alerts(spark, f"{run}/alerts", shipments(spark, folder))
+
+def tracking_delay_alerts(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """Run the alert stream over the feed to its end and return the alert table.
+
+    Like the two jobs below, it keeps its table and progress in ``home`` and goes
+    on from there when called again. Pass one for a feed that grows; by default
+    every state of the feed has its own.
+    """
+    home = home or _stream_home(spark, "delay_alerts", folder)
+    ts.run_delay_alerts(spark, feed_path(folder), f"{home}/alerts", f"{home}/checkpoint")
+    ts.compact_delay_alerts(spark, f"{home}/alerts")
+    return ts.read_delay_alerts(spark, f"{home}/alerts", shipments(spark, folder))
 
 
-def tracking_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+def tracking_status_stream(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Run the current-state stream over the feed and return the latest update of every shipment."""
-    run = run_folder(spark, "status_state")
-    ts.run_status_state(spark, feed_path(folder), f"{run}/state", f"{run}/checkpoint")
-    return ts.read_status_state(spark, f"{run}/state")
+    home = home or _stream_home(spark, "status_state", folder)
+    ts.run_status_state(spark, feed_path(folder), f"{home}/state", f"{home}/checkpoint")
+    ts.compact_status_state(spark, f"{home}/state")
+    return ts.read_status_state(spark, f"{home}/state")
 
 
-def tracking_status_windows(spark: SparkSession, folder: str) -> DataFrame:
+def tracking_status_windows(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Run the hourly status-count stream over the feed and return the counts."""
-    run = run_folder(spark, "status_windows")
-    ts.run_status_windows(spark, feed_path(folder), f"{run}/windows", f"{run}/checkpoint")
-    return ts.read_status_windows(spark, f"{run}/windows").orderBy(F.col("window_start"), "status")
+    home = home or _stream_home(spark, "status_windows", folder)
+    ts.run_status_windows(spark, feed_path(folder), f"{home}/windows", f"{home}/checkpoint")
+    ts.compact_status_windows(spark, f"{home}/windows")
+    return ts.read_status_windows(spark, f"{home}/windows").orderBy(F.col("window_start"), "status")

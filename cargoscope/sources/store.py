@@ -10,9 +10,14 @@ Paths go through Hadoop's FileSystem API and work on any shared store.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cargoscope.session import storage_root
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,6 +26,22 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A name for the state of some files or folders: it changes with their paths, sizes and times."""
+    h = hashlib.sha256()
+    for path in sorted(paths):
+        fs, p = _fs(spark, path)
+        status = fs.getFileStatus(p)
+        size = fs.getContentSummary(p).getLength()
+        h.update(f"{status.getPath().toString()}|{size}|{status.getModificationTime()}\n".encode())
+    return h.hexdigest()[:20]
+
+
+def home(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job keeps what it makes from ``source``: the same folder on every call."""
+    return f"{storage_root(spark)}/{job}/{hashlib.sha256(source.encode()).hexdigest()[:20]}"
+
+
 def versions(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
     """(sequence, path, complete) of every version folder of ``table``, oldest first."""
     fs, root = _fs(spark, table)
@@ -60,3 +81,20 @@ def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def read_partitions(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """A table kept by ``replace_partitions``; one never written is empty."""
+    fs, root = _fs(spark, table)
+    return spark.read.schema(schema).parquet(table) if fs.exists(root) else spark.createDataFrame([], schema)
+
+
+def replace_partitions(df: DataFrame, table: str, column: str) -> None:
+    """Replace the partitions of ``table`` that ``df`` has rows for; files of all others stay as they are.
+
+    Rows are dealt by partition, and Spark splits large partitions over tasks.
+    New files move into place only after every task has finished, so ``df`` may
+    read the table itself.
+    """
+    df.hint("rebalance", F.col(column)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table)

@@ -255,19 +255,27 @@ def run_status_windows(spark: SparkSession, feed: str, table: str, checkpoint: s
     run_to_end(stream, table, _as_is, checkpoint, output_mode="update")
 
 
+_COUNT_KEYS = ["window_start", "window_end", "status", "shipment_id"]
+_COUNT_SCHEMA = ("window_start timestamp, window_end timestamp, status string, shipment_id string, "
+                 "updates bigint, late_updates bigint")
+
+
+def _newest_counts(changes: DataFrame) -> DataFrame:
+    """The counts that the newest batch wrote; a snapshot counts as the last batch folded into it."""
+    batch = F.regexp_extract(F.input_file_name(), r"(?:batch|upto)=(\d+)", 1).try_cast("bigint")
+    newest = changes.withColumn("batch", batch).groupBy(*_COUNT_KEYS).agg(
+        F.max(F.struct("batch", "updates", "late_updates")).alias("b"))
+    return newest.select(*_COUNT_KEYS, "b.updates", "b.late_updates")
+
+
+def compact_status_windows(spark: SparkSession, table: str) -> str | None:
+    return compact(spark, table, _COUNT_SCHEMA, _newest_counts)
+
+
 def read_status_windows(spark: SparkSession, table: str) -> DataFrame:
-    """Hourly counts per status, summed over shipments; the newest batch that changed a count holds it."""
-    paths = complete_changes(spark, table)
-    keys = ["window_start", "window_end", "status"]
-    schema = "window_start timestamp, window_end timestamp, status string, shipment_id string, updates bigint, late_updates bigint"
-    if paths:
-        rows = spark.read.schema(schema).parquet(*paths)
-    else:
-        rows = spark.createDataFrame([], schema)
-    rows = rows.withColumn("batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).try_cast("bigint"))
-    latest = rows.groupBy(*keys, "shipment_id").agg(F.max(F.struct("batch", "updates", "late_updates")).alias("b"))
-    return latest.groupBy(*keys).agg(
-        F.sum("b.updates").alias("updates"), F.count(F.lit(1)).alias("shipments"), F.sum("b.late_updates").alias("late_updates"))
+    """Hourly counts per status, summed over shipments."""
+    return _newest_counts(read_changes(spark, table, _COUNT_SCHEMA)).groupBy("window_start", "window_end", "status").agg(
+        F.sum("updates").alias("updates"), F.count(F.lit(1)).alias("shipments"), F.sum("late_updates").alias("late_updates"))
 
 
 # ----------------------------------------------------------- reference SQL

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargoscope.functions.quantiles import grouped_percentile
-from cargoscope.models import forecast, regressor, supplier_risk
+from cargoscope.models import forecast, prep, regressor, supplier_risk
 from cargoscope.models.classifier import Bundle
 from cargoscope.models.features import DELAY_CATEGORICAL, DELAY_NUMERIC
 from cargoscope.operators.scoring import scores_from_probability
@@ -73,6 +73,16 @@ def test_encoding_imputation_and_scaling_brute_force(spark, sf0001):
         np.testing.assert_allclose(got_z, want_z, rtol=1e-9, atol=1e-12)
 
 
+def test_linear_inputs_are_standardised(spark, sf0001, tmp_path):
+    fit = jobs._fitting(jobs._delay_rows(spark, sf0001))
+    prep.fit_prep(fit, DELAY_CATEGORICAL, DELAY_NUMERIC, scale=True).save(spark, str(tmp_path / "prep"))
+    fitted = prep.Prep.load(spark, str(tmp_path / "prep"))
+    x = _pdf(prep.apply_prep(fit, fitted, scale=True))
+    assert list(x.columns) == [*DELAY_CATEGORICAL, *DELAY_NUMERIC] and len(x) == fit.count()
+    assert np.allclose(x.mean(), 0, atol=1e-9)
+    assert all(abs(s - 1) < 1e-9 or s == 0 for s in x.std(ddof=0))
+
+
 def test_split_dataset_rules(spark, sf001):
     s = {(r["split"], r["side"]): r for r in jobs.split_dataset(spark, sf001).collect()}
     train, test = s[("severity", "train")]["rows"], s[("severity", "test")]["rows"]

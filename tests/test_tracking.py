@@ -64,7 +64,27 @@ def test_inventory_batches_in_date_order(spark, odd):
     for d in dates:
         jobs.merge_inventory_batch(spark, table, rows.filter(F.col("date") == d))
     jobs.merge_inventory_batch(spark, table, rows.filter(F.col("date") == dates[0]))
-    assert _rows(store.read_table(spark, table)) == _rows(inventory_clean(rows))
+    assert _rows(jobs.stored_inventory(spark, table)) == _rows(inventory_clean(rows))
+
+
+def test_inventory_batch_leaves_other_months_alone(spark, odd):
+    raw = star(spark, odd).inventory
+    months = ["2023-01", "2023-02", "2023-03"]
+    month = F.date_format("date", "yyyy-MM")
+    table = f"{tempfile.mkdtemp(dir='/tmp')}/inventory"
+    jobs.merge_inventory_batch(spark, table, raw.filter(month.isin(months)))
+    before = [sorted(os.listdir(f"{table}/month={m}")) for m in months]
+    jobs.merge_inventory_batch(spark, table, raw.filter(F.col("date") == "2023-02-05"))
+    after = [sorted(os.listdir(f"{table}/month={m}")) for m in months]
+    assert [x == y for x, y in zip(before, after, strict=True)] == [True, False, True]
+    assert _rows(jobs.stored_inventory(spark, table)) == _rows(inventory_clean(raw.filter(month.isin(months))))
+
+
+@pytest.mark.parametrize("name,job,sql", CASES[3:], ids=[c[0] for c in CASES[3:]])
+def test_second_call_continues_from_what_is_stored(spark, odd, name, job, sql):
+    home = f"{tempfile.mkdtemp(dir='/tmp')}/home"
+    job(spark, odd, home).count()
+    assert_same(job(spark, odd, home), duck(odd), sql)
 
 
 def test_unfinished_version_is_skipped(spark):
