@@ -132,12 +132,16 @@ def test_window_stream_resumes_in_arrival_order(spark, odd):
 def test_compacted_tables_read_the_same(spark, odd):
     updates = star(spark, odd).updates
     run = tempfile.mkdtemp(dir="/tmp")
-    feed, alerts, state = f"{run}/feed", f"{run}/alerts", f"{run}/state"
+    feed, arrivals, alerts, state = f"{run}/feed", f"{run}/arrivals", f"{run}/alerts", f"{run}/state"
     parts = updates.withColumn("_p", F.pmod(F.hash("update_id"), F.lit(3)))
+    # The state table takes updates up to ten days late, so its feed comes in arrival order.
+    low, high = updates.select(F.percentile_approx("ingest_time", [0.33, 0.67])).first()[0]
+    arrived = updates.withColumn("_p", (F.col("ingest_time") > low).cast("int") + (F.col("ingest_time") > high).cast("int"))
     for i in range(3):
         parts.filter(F.col("_p") == i).drop("_p").write.parquet(f"{feed}/p{i}")
+        arrived.filter(F.col("_p") == i).drop("_p").write.parquet(f"{arrivals}/p{i}")
         ts.run_delay_alerts(spark, f"{feed}/*", alerts, f"{run}/ck_a")
-        ts.run_status_state(spark, f"{feed}/*", state, f"{run}/ck_s")
+        ts.run_status_state(spark, f"{arrivals}/*", state, f"{run}/ck_s")
         if i == 1:
             ts.compact_delay_alerts(spark, alerts)
             ts.compact_status_state(spark, state)
