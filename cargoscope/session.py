@@ -67,8 +67,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the storage root and read it back.
 
     The copy cuts the lineage: when an executor is lost, later stages reread it
-    instead of computing it again.
+    instead of computing it again. Zstandard keeps it small, as such copies of a
+    large table share the disks with its shuffles.
     """
     path = run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
