@@ -555,3 +555,20 @@ SELECT product_id, warehouse_id, stock_level, reorder_point, optimal_stock_level
        CASE WHEN stock_level IS NULL THEN NULL WHEN stock_level / greatest(mean_demand, 0.1) > 30 THEN 'Healthy' ELSE 'Low' END AS supply_status
 FROM g
 """
+
+GROUPED_HISTOGRAMS_SQL = f"""
+WITH {_RV},
+X AS (SELECT 'reliability_by_tier' AS series, tier AS grp, CAST(reliability_score AS DOUBLE) AS x, 10 AS bins
+      FROM dim_suppliers WHERE tier IN ('Tier 1', 'Tier 2', 'Tier 3')
+      UNION ALL SELECT 'risk_by_level', risk_level, delay_risk_score, 20 FROM RV),
+Y AS (SELECT * FROM X WHERE x IS NOT NULL AND NOT isnan(x)),
+B AS (SELECT series, grp, bins, CASE WHEN bins = 20 THEN 0.0 WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN bins = 20 THEN 100.0 WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+      FROM Y GROUP BY 1, 2, 3),
+G AS (SELECT *, lo + (bin - 1) * (hi - lo) / bins AS lower, lo + bin * (hi - lo) / bins AS upper
+      FROM (SELECT *, CAST(unnest(range(1, bins + 1)) AS INTEGER) AS bin FROM B))
+SELECT G.series, G.grp AS "group", G.bin, G.lower, G.upper, count(Y.x) AS count
+FROM G LEFT JOIN Y ON Y.series = G.series AND Y.grp = G.grp
+  AND (G.bin = 1 OR Y.x >= G.lower - 1e-9) AND (G.bin = G.bins OR Y.x < G.upper - 1e-9)
+GROUP BY ALL
+"""

@@ -23,23 +23,17 @@ def _delayed():
     return F.col("is_delayed")
 
 
-def _stack(df: DataFrame, cols: list[str], key: str, value: str) -> DataFrame:
-    """Long form of ``cols``: one row per column with its name in ``key``."""
-    ids = [c for c in df.columns if c not in cols]
-    return df.unpivot(ids, cols, key, value)
-
-
 def grid_from_pivot(long: DataFrame, row: str, col: str, value: str, fill=None) -> DataFrame:
     """Every (row value, column value) pair occurring in ``long``, with ``value`` or ``fill``.
 
-    The full grid comes from a pivot (distinct column values become columns)
-    followed by an unpivot, so no cross join of the two value lists is built.
+    ``long`` is a small aggregated table. Each row value gathers its cells and then
+    takes every column value of the table, so ``long`` is computed only once.
     """
-    wide = long.groupBy(row).pivot(col).agg(F.first(value))
-    cols = [c for c in wide.columns if c != row]
-    if not cols:
-        return long.select(row, col, value).limit(0)
-    out = wide.unpivot([row], cols, col, value)
+    cells = long.groupBy(row).agg(F.collect_list(F.struct(F.col(col), F.col(value).alias("held"))).alias("cells"))
+    every = F.array_distinct(F.flatten(F.collect_list(f"cells.{col}").over(Window.partitionBy())))
+    grid = cells.withColumn("every", every).select(row, "cells", F.explode("every").alias(col))
+    own = F.filter("cells", lambda cell: cell[col].eqNullSafe(F.col(col)))
+    out = grid.select(row, col, F.get(own, F.lit(0))["held"].alias(value))
     if fill is not None:
         out = out.withColumn(value, F.coalesce(F.col(value), F.lit(fill)))
     return out
@@ -262,18 +256,21 @@ def correlation_variables(v: DataFrame) -> DataFrame:
     )
 
 
-def correlation_matrix(v: DataFrame) -> DataFrame:
+def correlation_matrix(v: DataFrame, target: str | None = None) -> DataFrame:
     """Pairwise-complete Pearson correlations among the nine variables, all 81 ordered pairs.
 
     One aggregation computes, for every unordered pair, the count and the
     sample covariance and deviations over rows where both are present; a
-    constant variable gives NULL instead of a division error.
+    constant variable gives NULL instead of a division error. With ``target``,
+    only that variable's pairs are computed.
     """
     x = correlation_variables(v)
     names = x.columns
     aggs, cells = [], []
     for i, a in enumerate(names):
         for b in names[i:]:
+            if target not in (None, a, b):
+                continue
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
             xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
             key = f"{a}__{b}"
@@ -284,6 +281,8 @@ def correlation_matrix(v: DataFrame) -> DataFrame:
     one = x.agg(*aggs)
     for i, a in enumerate(names):
         for j, b in enumerate(names):
+            if target not in (None, a, b):
+                continue
             lo, hi = (a, b) if i <= j else (b, a)
             key = f"{lo}__{hi}"
             r = F.when(F.col(f"n_{key}") >= 2, F.col(f"r_{key}"))

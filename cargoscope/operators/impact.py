@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargoscope.functions import sqltext as q
 from cargoscope.functions.metrics import count_if
 from cargoscope.operators.clean import INVENTORY_CLEAN_SQL
 from cargoscope.operators.derive import H_SELECT, SERIES, classify_stock_health, series_window
+from cargoscope.operators.kpis import SUPPLIER_SCORECARD_SQL
 from cargoscope.operators.scoring import standin_probability
 from cargoscope.operators.views import CTE_V
 
@@ -87,6 +88,76 @@ def impact_inputs(v: DataFrame, i: DataFrame, prod: DataFrame, wh: DataFrame, fl
     )
 
 
+def regional_delay_cost(
+    v: DataFrame, i: DataFrame, prod: DataFrame, wh: DataFrame,
+    daily_cost_rate: float = 0.005, expedite_share: float = 0.35, expedite_factor: float = 2.8,
+    stockout_cost: float = 4200.0,
+) -> DataFrame:
+    """Per ship year and destination region: holding, expediting and stockout cost, and the share of the year's total.
+
+    A stockout streak counts in the year of its first row and the region of its hub.
+    A mean of no values is 0.
+    """
+    def mean(total: F.Column, count: F.Column) -> F.Column:
+        return F.coalesce(F.try_divide(total.cast("double"), count.cast("double")), F.lit(0.0))
+
+    delayed = F.coalesce(F.col("is_delayed"), F.lit(False))
+    late = F.when(delayed, F.col("delay_days"))
+    key = ["year", "destination_region"]
+    ships = v.groupBy(F.year("ship_date").alias("year"), "destination_region").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        count_if(delayed).alias("delayed"),
+        mean(F.sum("shipment_value_usd"), F.count("shipment_value_usd")).alias("mean_value"),
+        mean(F.sum("freight_cost_usd"), F.count("freight_cost_usd")).alias("mean_freight"),
+        mean(F.sum(late), F.count(late)).alias("mean_delay"),
+    )
+    hubs = wh.select("warehouse_id", F.col("region").alias("destination_region"))
+    events = stockout_starts(i, prod, wh).join(hubs, "warehouse_id").groupBy(
+        F.year("date").alias("year"), "destination_region").agg(F.count(F.lit(1)).alias("stockout_events"))
+    costs = ships.join(events, key, "left").fillna(0, ["stockout_events"]).withColumns({
+        "holding": F.col("delayed") * F.col("mean_value") * daily_cost_rate * F.col("mean_delay"),
+        "expediting": expedite_share * F.col("delayed") * F.col("mean_freight") * (expedite_factor - 1),
+        "stockout": F.col("stockout_events") * F.lit(stockout_cost),
+    }).withColumn("total", F.col("holding") + F.col("expediting") + F.col("stockout"))
+    network = F.sum("total").over(Window.partitionBy("year"))
+    return costs.select(*key, "shipments", "delayed", "stockout_events", "holding", "expediting", "stockout", "total",
+                        F.try_divide(100 * F.col("total"), network).alias("share_pct"))
+
+
+def supplier_migration_plan(
+    v: DataFrame, scorecard: DataFrame, daily_cost_rate: float = 0.005, months: int = 12, premium: float = 0.08
+) -> DataFrame:
+    """Per critical product shipped by Tier 3 suppliers: the best Tier 1 supplier of its category, saving and premium.
+
+    ``v`` carries ``supplier_id`` and ``product_id``; ``scorecard`` holds each
+    supplier's composite score. Without a candidate the saving is NULL.
+    """
+    rate = F.avg(F.col("is_delayed").cast("double"))
+    exposed = v.filter(F.col("is_critical") & (F.col("supplier_tier") == "Tier 3")).groupBy("product_id", "category").agg(
+        F.count(F.lit(1)).alias("tier3_shipments"),
+        F.coalesce(F.sum("shipment_value_usd"), F.lit(0)).cast("decimal(28,2)").alias("tier3_value_usd"),
+        rate.alias("tier3_delay_rate"),
+        F.coalesce(F.avg(F.when(F.col("is_delayed"), F.col("delay_days"))), F.lit(0.0)).alias("mean_delay"),
+    )
+    served = v.filter(F.col("supplier_tier") == "Tier 1").groupBy("supplier_id", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("is_delayed").cast("long")).alias("late"))
+    suppliers = served.groupBy("supplier_id").agg(
+        (F.sum("late") / F.sum("n")).alias("delay_rate"), F.collect_set("category").alias("categories"))
+    scored = suppliers.join(scorecard.filter("composite_score IS NOT NULL").select("supplier_id", "composite_score"), "supplier_id")
+    best = scored.select("*", F.explode("categories").alias("category")).groupBy("category").agg(
+        F.min(F.struct((-F.col("composite_score")).alias("order"), "supplier_id", "delay_rate")).alias("best"))
+    value = F.col("tier3_value_usd").cast("double")
+    gain = F.col("tier3_delay_rate") - F.col("candidate_delay_rate")
+    return exposed.join(best, "category", "left").select(
+        "product_id", "category", "tier3_shipments", "tier3_value_usd", "tier3_delay_rate",
+        F.col("best.supplier_id").alias("candidate_supplier_id"), F.col("best.delay_rate").alias("candidate_delay_rate"),
+        "mean_delay",
+    ).withColumns({
+        "saving_usd": value * gain * daily_cost_rate * F.col("mean_delay") * months,
+        "premium_usd": premium * value,
+    }).withColumn("net_usd", F.col("saving_usd") - F.col("premium_usd")).drop("mean_delay")
+
+
 def _unit_cost(daily_cost_rate: float) -> F.Column:
     return F.col("avg_shipment_value") * F.lit(daily_cost_rate) * F.col("avg_delay_days")
 
@@ -276,3 +347,45 @@ SC AS (SELECT * FROM (VALUES ('conservative', 0.60), ('base', 1.00), ('optimisti
 SELECT s.year, sc.scenario, CAST(sc.factor AS DOUBLE) AS factor, sc.factor * s.benefit AS gross,
        sc.factor * s.benefit - s.investment AS net
 FROM SUMM s CROSS JOIN SC sc WHERE s.initiative = 'total'"""
+
+REGIONAL_DELAY_COST_SQL = f"""WITH {CTE_V},
+I AS ({INVENTORY_CLEAN_SQL}),
+H AS ({H_SELECT}),
+O AS (SELECT product_id, warehouse_id, date, coalesce(is_stockout, false) AS so,
+             coalesce(lag(coalesce(is_stockout, false)) OVER (PARTITION BY product_id, warehouse_id ORDER BY date), false) AS prev
+      FROM H),
+EV AS (SELECT CAST(year(date) AS INTEGER) AS year, w.region AS destination_region, count(*) AS events
+       FROM O JOIN dim_products p USING (product_id) JOIN dim_warehouses w USING (warehouse_id)
+       WHERE so AND NOT prev GROUP BY 1, 2),
+G AS (SELECT CAST(year(ship_date) AS INTEGER) AS year, destination_region, count(*) AS shipments,
+             count(*) FILTER (WHERE is_delayed) AS delayed,
+             coalesce(CAST(sum(shipment_value_usd) AS DOUBLE) / NULLIF(count(shipment_value_usd), 0), 0) AS mv,
+             coalesce(CAST(sum(freight_cost_usd) AS DOUBLE) / NULLIF(count(freight_cost_usd), 0), 0) AS mf,
+             coalesce(avg(delay_days) FILTER (WHERE is_delayed), 0) AS md
+      FROM V GROUP BY 1, 2),
+C AS (SELECT G.year, G.destination_region, shipments, delayed, coalesce(events, 0) AS stockout_events,
+             delayed * mv * CAST(0.005 AS DOUBLE) * md AS holding, CAST(0.35 * (2.8 - 1) AS DOUBLE) * delayed * mf AS expediting,
+             CAST(coalesce(events, 0) * 4200 AS DOUBLE) AS stockout
+      FROM G LEFT JOIN EV USING (year, destination_region)),
+T AS (SELECT *, holding + expediting + stockout AS total FROM C)
+SELECT *, 100 * total / NULLIF(sum(total) OVER (PARTITION BY year), 0) AS share_pct FROM T
+"""
+
+SUPPLIER_MIGRATION_PLAN_SQL = f"""WITH {CTE_V},
+P AS (SELECT V.*, s.supplier_id, s.product_id FROM V JOIN S s USING (shipment_id)),
+SC AS ({SUPPLIER_SCORECARD_SQL}),
+E AS (SELECT product_id, category, count(*) AS tier3_shipments,
+             CAST(coalesce(sum(shipment_value_usd), 0) AS DECIMAL(28,2)) AS tier3_value_usd,
+             avg(CAST(is_delayed AS DOUBLE)) AS tier3_delay_rate, coalesce(avg(delay_days) FILTER (WHERE is_delayed), 0) AS d
+      FROM P WHERE is_critical AND supplier_tier = 'Tier 3' GROUP BY 1, 2),
+R AS (SELECT supplier_id, avg(CAST(is_delayed AS DOUBLE)) AS rate FROM P WHERE supplier_tier = 'Tier 1' GROUP BY 1),
+B AS (SELECT DISTINCT ON (category) category, supplier_id AS candidate_supplier_id, rate AS candidate_delay_rate
+      FROM (SELECT DISTINCT category, supplier_id FROM P WHERE supplier_tier = 'Tier 1')
+      JOIN SC USING (supplier_id) JOIN R USING (supplier_id)
+      WHERE composite_score IS NOT NULL ORDER BY category, composite_score DESC, supplier_id),
+F AS (SELECT E.*, candidate_supplier_id, candidate_delay_rate, CAST(tier3_value_usd AS DOUBLE) AS val,
+             CAST(tier3_value_usd AS DOUBLE) * (tier3_delay_rate - candidate_delay_rate) * 0.005 * d * 12 AS saving_usd
+      FROM E LEFT JOIN B USING (category))
+SELECT product_id, category, tier3_shipments, tier3_value_usd, tier3_delay_rate, candidate_supplier_id,
+       candidate_delay_rate, saving_usd, 0.08 * val AS premium_usd, saving_usd - 0.08 * val AS net_usd FROM F
+"""

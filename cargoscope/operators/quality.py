@@ -193,6 +193,41 @@ def histogram(df: DataFrame, col: str, bins: int, series: str | None = None) ->
     return _histogram(x, series or col, bins)
 
 
+def histogram_by(
+    df: DataFrame, group: str, col: str, bins: int, series: str, bounds: tuple[float, float] | None = None
+) -> DataFrame:
+    """Equal-width histogram of a numeric column within each group, empty bins included.
+
+    Bins span each group's own range, or ``bounds`` for all groups. NULL and NaN
+    are left out. A value within 1e-9 of an inner bound counts as equal to it, and
+    one outside ``bounds`` counts in the nearest bin.
+    """
+    x = df.select(F.col(group).alias("group"), F.col(col).cast("double").alias("x")).filter("x IS NOT NULL AND NOT isnan(x)")
+    x = x.groupBy("group", "x").agg(F.count(F.lit(1)).alias("n"))
+    spans = x.groupBy("group").agg(F.min("x").alias("least"), F.max("x").alias("most"))
+    if bounds is not None:
+        spans = spans.select("group", F.lit(float(bounds[0])).alias("least"), F.lit(float(bounds[1])).alias("most"))
+    half = F.when(F.col("least") == F.col("most"), 0.5).otherwise(0.0)
+    spans = spans.select("group", (F.col("least") - half).alias("lo"), (F.col("most") + half).alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / bins
+    place = F.floor((F.col("x") - F.col("lo") + 1e-9) / width).cast("int") + 1
+    counts = x.join(spans, "group").groupBy("group", F.least(F.greatest(place, F.lit(1)), F.lit(bins)).alias("bin")).agg(F.sum("n").alias("count"))
+    grid = spans.select("group", "lo", width.alias("width"), F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return grid.join(counts, ["group", "bin"], "left").select(
+        F.lit(series).alias("series"), "group", "bin",
+        (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("lower"),
+        (F.col("lo") + F.col("bin") * F.col("width")).alias("upper"),
+        F.coalesce("count", F.lit(0)).alias("count"),
+    )
+
+
+def grouped_histograms(sup: DataFrame, risk: DataFrame) -> DataFrame:
+    """Supplier reliability by contract tier, and shipment risk score by risk level."""
+    tiers = sup.filter(F.col("tier").isin(*TIERS))
+    return histogram_by(tiers, "tier", "reliability_score", 10, "reliability_by_tier").unionByName(
+        histogram_by(risk, "risk_level", "delay_risk_score", 20, "risk_by_level", bounds=(0, 100)))
+
+
 def value_histogram(s: DataFrame, delay_bins: int = 30, value_bins: int = 40) -> DataFrame:
     """Histograms of delay days of late shipments and of ln(1 + value) for positive values."""
     delays = histogram(s.filter(F.col("is_delayed")), "delay_days", delay_bins, "delay_days")

@@ -104,6 +104,34 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     )
 
 
+# Statuses after which a shipment no longer moves.
+CLOSED_STATUSES = ["Delivered", "Cancelled", "Lost"]
+
+
+def tracking_reconciliation(updates: DataFrame, s: DataFrame) -> DataFrame:
+    """Shipments whose latest update contradicts the shipment table, with the first issue that applies.
+
+    The feed knows a shipment that the table lacks; both closed it with different
+    outcomes; only the feed closed it; or the feed still moves it on a later day
+    than its delivery. Days are UTC.
+    """
+    table = s.select("shipment_id", F.col("status").alias("table_status"), "actual_delivery_date", "shipment_value_usd",
+                     F.lit(True).alias("known"))
+    j = latest_updates(updates).withColumnRenamed("last_status", "feed_status").join(table, "shipment_id", "left")
+    in_feed = F.coalesce(F.col("feed_status").isin(*CLOSED_STATUSES), F.lit(False))
+    in_table = F.coalesce(F.col("table_status").isin(*CLOSED_STATUSES), F.lit(False))
+    feed_day = F.date_from_unix_date(F.floor(F.unix_seconds("last_event_time") / 86400).cast("int"))
+    issue = (
+        F.when(F.col("known").isNull(), "unknown shipment")
+        .when(in_feed & in_table & (F.col("feed_status") != F.col("table_status")), "different outcome")
+        .when(in_feed & ~in_table, "closed in feed only")
+        .when((F.col("table_status") == "Delivered") & ~in_feed & (feed_day > F.col("actual_delivery_date")),
+              "moving after delivery")
+    )
+    return j.withColumn("issue", issue).filter("issue IS NOT NULL").select(
+        "shipment_id", "issue", "table_status", "feed_status", "last_event_time", "shipment_value_usd")
+
+
 def _final_status(base: str, latest: str) -> F.Column:
     return F.when(F.col(latest).isin(*FINAL_STATUSES), F.col(latest)).otherwise(F.col(base))
 
@@ -204,3 +232,19 @@ SELECT carrier_name, transport_mode, count(*) AS shipments, avg(abs(error_days))
        max(abs(error_days)) AS max_abs_error_days
 FROM e GROUP BY 1, 2
 """
+
+TRACKING_RECONCILIATION_SQL = f"""
+WITH {CTE_S},
+U AS (SELECT shipment_id, arg_max(status, (event_time, update_id)) AS feed_status, max(event_time) AS last_event_time
+      FROM shipment_updates GROUP BY 1),
+J AS (SELECT U.*, S.shipment_id IS NOT NULL AS known, S.status AS table_status, actual_delivery_date, shipment_value_usd,
+             coalesce(feed_status IN ('Delivered', 'Cancelled', 'Lost'), false) AS fc,
+             coalesce(S.status IN ('Delivered', 'Cancelled', 'Lost'), false) AS tc
+      FROM U LEFT JOIN S USING (shipment_id)),
+K AS (SELECT *, CASE WHEN NOT known THEN 'unknown shipment'
+                     WHEN fc AND tc AND feed_status <> table_status THEN 'different outcome'
+                     WHEN fc AND NOT tc THEN 'closed in feed only'
+                     WHEN table_status = 'Delivered' AND NOT fc AND CAST(last_event_time AS DATE) > actual_delivery_date
+                     THEN 'moving after delivery' END AS issue FROM J)
+SELECT shipment_id, issue, table_status, feed_status, last_event_time, shipment_value_usd FROM K WHERE issue IS NOT NULL
+"""

@@ -94,7 +94,7 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delay_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    return explore.delay_drivers(correlation_matrix(spark, folder))
+    return explore.delay_drivers(explore.correlation_matrix(view(spark, folder), target="is_delayed"))
 
 
 def quarterly_otd_vs_target(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Inputs every job starts from: the raw tables of one folder and the cleaned views.
 
 A job function takes ``(spark, folder)`` where ``folder`` holds the raw
-tables, and returns a lazy DataFrame. Nothing is collected or cached here;
-Spark plans each job as a whole.
+tables, and returns a DataFrame. Shipments are cleaned once for each state of
+the raw table and stored by month, so a report reads only the columns it uses.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cargoscope.operators.clean import inventory_clean, shipments_clean
+from cargoscope.operators.clean import SHIPMENT_COLUMNS, inventory_clean, shipments_clean
 from cargoscope.operators.derive import classify_stock_health
 from cargoscope.operators.views import inventory_view, shipment_view
+from cargoscope.sources import store
 from cargoscope.sources.tables import Star
 
 
@@ -20,8 +22,12 @@ def star(spark: SparkSession, folder: str) -> Star:
 
 
 def shipments(spark: SparkSession, folder: str) -> DataFrame:
-    """S: cleaned shipments."""
-    return shipments_clean(star(spark, folder).shipments)
+    """S: cleaned shipments, stored at the first call for the present state of the raw table."""
+    table = store.home(spark, "shipments_clean", store.fingerprint(spark, [f"{folder}/fact_shipments.parquet"]))
+    if store.current_version(spark, table) is None:
+        rows = shipments_clean(star(spark, folder).shipments).withColumn("ship_month", F.date_format("ship_date", "yyyy-MM"))
+        store.replace_table(rows.hint("rebalance", F.col("ship_month")), table, ["ship_month"])
+    return store.read_table(spark, table).select(*SHIPMENT_COLUMNS)
 
 
 def inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +38,7 @@ def inventory(spark: SparkSession, folder: str) -> DataFrame:
 def view(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
     """V: the denormalised shipment view."""
     t = star(spark, folder)
-    return shipment_view(shipments_clean(t.shipments), t.suppliers, t.products, t.warehouses, extra=extra)
+    return shipment_view(shipments(spark, folder), t.suppliers, t.products, t.warehouses, extra=extra)
 
 
 def inventory_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargoscope.operators import dashboard, scoring
+from cargoscope.operators import dashboard, quality, scoring
 from cargoscope.plans.common import inventory_rows, inventory_rows_with_health, shipments, star, view
 
 
@@ -39,6 +39,10 @@ def risk_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.risk_level_counts(_risk_view(spark, folder))
 
 
+def grouped_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.grouped_histograms(star(spark, folder).suppliers, _risk_view(spark, folder))
+
+
 def carrier_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.carrier_risk_ranking(_risk_view(spark, folder))
 

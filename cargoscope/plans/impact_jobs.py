@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargoscope.operators import impact
-from cargoscope.plans.common import inventory, star, view
+from cargoscope.operators import impact, kpis
+from cargoscope.plans.common import inventory, shipments, star, view
 
 
 def impact_inputs(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,13 @@ def impact_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def impact_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return impact.impact_sensitivity(impact_summary(spark, folder))
+
+
+def regional_delay_cost(spark: SparkSession, folder: str) -> DataFrame:
+    t = star(spark, folder)
+    return impact.regional_delay_cost(view(spark, folder), inventory(spark, folder), t.products, t.warehouses)
+
+
+def supplier_migration_plan(spark: SparkSession, folder: str) -> DataFrame:
+    scorecard = kpis.supplier_scorecard(shipments(spark, folder), star(spark, folder).suppliers)
+    return impact.supplier_migration_plan(view(spark, folder, extra=["supplier_id", "product_id"]), scorecard)

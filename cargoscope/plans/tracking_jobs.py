@@ -34,6 +34,10 @@ def eta_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return tracking.eta_accuracy(star(spark, folder).updates, shipments(spark, folder))
 
 
+def tracking_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return tracking.tracking_reconciliation(star(spark, folder).updates, shipments(spark, folder))
+
+
 def apply_tracking_updates_to(spark: SparkSession, table: str, updates: DataFrame,
                               base: DataFrame | None = None) -> str:
     """Upsert ``updates`` into the stored shipment table ``table``; returns the new version's path.

@@ -9,6 +9,7 @@ from cargoscope.plans import dashboard_jobs as jobs
 from tests.oracle import assert_same, duck
 
 CASES = [
+    ("grouped_histograms", jobs.grouped_histograms, dashboard.GROUPED_HISTOGRAMS_SQL),
     ("executive_kpis", jobs.executive_kpis, dashboard.EXECUTIVE_KPIS_SQL),
     ("monthly_otd_trend", jobs.monthly_otd_trend, dashboard.MONTHLY_OTD_TREND_SQL),
     ("disruption_timeline", jobs.disruption_timeline, dashboard.DISRUPTION_TIMELINE_SQL),

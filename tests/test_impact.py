@@ -9,6 +9,8 @@ from cargoscope.plans import impact_jobs as jobs
 from tests.oracle import assert_same, duck
 
 CASES = [
+    ("regional_delay_cost", jobs.regional_delay_cost, impact.REGIONAL_DELAY_COST_SQL),
+    ("supplier_migration_plan", jobs.supplier_migration_plan, impact.SUPPLIER_MIGRATION_PLAN_SQL),
     ("impact_inputs", jobs.impact_inputs, impact.IMPACT_INPUTS_SQL),
     ("cost_of_delay", jobs.cost_of_delay, impact.COST_OF_DELAY_SQL),
     ("monitoring_roi", jobs.monitoring_roi, impact.MONITORING_ROI_SQL),

@@ -40,3 +40,11 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, job, sql):
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), duck(path), sql)
+
+
+def test_reports_read_only_their_columns_of_stored_shipments(spark, odd, capfd):
+    first = kpi_jobs.shipments_clean(spark, odd)
+    assert first.inputFiles() == kpi_jobs.shipments_clean(spark, odd).inputFiles()
+    kpi_jobs.delay_by_mode(spark, odd).explain("formatted")
+    schema = next(x for x in capfd.readouterr().out.splitlines() if x.startswith("ReadSchema"))
+    assert "transport_mode" in schema and "disruption_cause" not in schema and "product_id" not in schema

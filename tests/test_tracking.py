@@ -17,6 +17,7 @@ from cargoscope.streaming import tracking_stream as ts
 from tests.oracle import assert_same, duck
 
 CASES = [
+    ("tracking_reconciliation", jobs.tracking_reconciliation, tracking.TRACKING_RECONCILIATION_SQL),
     ("tracking_arrival_lag", jobs.tracking_arrival_lag, tracking.TRACKING_ARRIVAL_LAG_SQL),
     ("eta_slippage", jobs.eta_slippage, tracking.ETA_SLIPPAGE_SQL),
     ("eta_accuracy", jobs.eta_accuracy, tracking.ETA_ACCURACY_SQL),
