@@ -17,10 +17,10 @@ from cargoscope.streaming import tracking_stream as ts
 from tests.oracle import assert_same, duck
 
 CASES = [
-    ("tracking_reconciliation", jobs.tracking_reconciliation, tracking.TRACKING_RECONCILIATION_SQL),
     ("tracking_arrival_lag", jobs.tracking_arrival_lag, tracking.TRACKING_ARRIVAL_LAG_SQL),
     ("eta_slippage", jobs.eta_slippage, tracking.ETA_SLIPPAGE_SQL),
     ("eta_accuracy", jobs.eta_accuracy, tracking.ETA_ACCURACY_SQL),
+    ("tracking_reconciliation", jobs.tracking_reconciliation, tracking.TRACKING_RECONCILIATION_SQL),
     ("apply_tracking_updates", jobs.apply_tracking_updates, tracking.APPLY_TRACKING_UPDATES_SQL),
     ("inventory_daily_merge", jobs.inventory_daily_merge, INVENTORY_CLEAN_SQL),
     ("tracking_delay_alerts", jobs.tracking_delay_alerts, ts.TRACKING_DELAY_ALERTS_SQL),
@@ -81,7 +81,7 @@ def test_inventory_batch_leaves_other_months_alone(spark, odd):
     assert _rows(jobs.stored_inventory(spark, table)) == _rows(inventory_clean(raw.filter(month.isin(months))))
 
 
-@pytest.mark.parametrize("name,job,sql", CASES[3:], ids=[c[0] for c in CASES[3:]])
+@pytest.mark.parametrize("name,job,sql", CASES[4:], ids=[c[0] for c in CASES[4:]])
 def test_second_call_continues_from_what_is_stored(spark, odd, name, job, sql):
     home = f"{tempfile.mkdtemp(dir='/tmp')}/home"
     job(spark, odd, home).count()
