@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cargoscope.llm import compression_classifier as cc
@@ -136,6 +137,16 @@ def test_near_duplicates_share_a_class(docs, none):
     assert set(range(2, 38)) <= set(kept) and near_duplicates.drop_near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("components", [[0, 1, 2, 3, 4, 5], [0, 0, 2, 2, 4, 5]])
+def test_components_of_equal_size_are_compared(components):
+    draw = np.random.default_rng(4)
+    parts = list(draw.integers(0, 1 << 32, (6, 50)).astype("<u4"))
+    parts[3] = np.concatenate([parts[1][:-1], parts[3][:1]])
+    rows = pd.DataFrame({"text_id": range(6), "component": components, "shingles": [p.tobytes() for p in parts]})
+    links = near_duplicates._join_components(rows.assign(n=50, i=0, j=0, block=0))
+    assert [set(x) for x in links.to_numpy().tolist()] == [{1, 3}]
+
+
 def test_embedding_links_match_all_pairs(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(60, 16))
