@@ -1,6 +1,9 @@
 """Near-duplicate embeddings by a robust-pruned flat graph.
 
-Every vector goes to the shards of its nearest centres, so shards overlap. Each
+Every vector goes to the shards of its nearest centres, so shards overlap. No two
+centres are within the similarity, so a dense group is not scattered over many.
+Before shards are searched, a sample of vectors is compared with all others, and
+the overlap doubles until their near vectors share a shard with them. Each
 shard builds a graph whose edges keep a close neighbour only if no nearer kept
 one already leads to it, and the edge lists of a vector from all its shards are
 united. Then every vector searches its shards: greedily from the medoid, and
@@ -34,6 +37,9 @@ OVERLAP = 3
 SHARD_ROWS = 500
 # Centres are a sample of the vectors, at most this many.
 MAX_CENTRES = 4096
+# Vectors whose links are audited by brute force, and the mean share of these that must lie in a common shard.
+AUDITED = 1024
+LEAST_RECALL = 0.995
 BLOCK_ROWS = 2000
 DEGREE = 24
 # How much nearer a kept neighbour must be to make a longer edge needless.
@@ -171,9 +177,23 @@ def _units(vectors: list) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def _centres(vectors: DataFrame, count: int) -> np.ndarray:
-    rows = vectors.orderBy(F.xxhash64("vec")).limit(count).select("x").collect()
-    return _units([np.array(r["x"]) for r in rows])
+def _sample(vectors: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and unit vectors of a repeatable sample."""
+    rows = vectors.orderBy(F.xxhash64("vec", F.lit(seed))).limit(count).select("vec", "x").collect()
+    return np.array([r["vec"] for r in rows]), _units([np.array(r["x"]) for r in rows])
+
+
+def spread_centres(units: np.ndarray, least: float) -> np.ndarray:
+    """The rows that are not within the similarity of a row kept before them."""
+    kept = np.zeros(len(units), bool)
+    for at, unit in enumerate(units):
+        kept[at] = not (units[:at][kept[:at]] @ unit >= least).any()
+    return units[kept]
+
+
+def _homes(units: np.ndarray, centres: np.ndarray, overlap: int) -> np.ndarray:
+    width = min(overlap, len(centres))
+    return np.argpartition(-(units @ centres.T), width - 1, axis=1)[:, :width].astype(np.int64)
 
 
 def _assign(centres: np.ndarray, overlap: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -181,14 +201,52 @@ def _assign(centres: np.ndarray, overlap: int) -> Callable[[Iterator[pd.DataFram
         for rows in batches:
             if len(rows):
                 units = _units(rows["x"].to_list())
-                near = units @ centres.T
-                width = min(overlap, len(centres))
-                rows["homes"] = list(np.argpartition(-near, width - 1, axis=1)[:, :width].astype(np.int64))
-                yield rows.drop(columns="x").assign(unit=list(units))
+                yield rows.drop(columns="x").assign(homes=list(_homes(units, centres, overlap)), unit=list(units))
 
     return assign
 
 
+def shard_recall(
+    vectors: DataFrame, audited: tuple[np.ndarray, np.ndarray], centres: np.ndarray, overlaps: list[int], least: float
+) -> list[float]:
+    """For each overlap, the mean share of an audited vector's near vectors that have a shard in common with it."""
+    ids, queries = audited
+    widest = [_homes(queries, centres, overlap) for overlap in overlaps]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros((len(ids), len(overlaps) + 1), np.int64)
+        for rows in batches:
+            for start in range(0, len(rows), 1000):
+                part = rows.iloc[start : start + 1000]
+                units = _units(part["x"].to_list())
+                a, b = np.nonzero((units @ queries.T >= least) & (part["vec"].to_numpy()[:, None] != ids))
+                found[:, 0] += np.bincount(b, minlength=len(ids))
+                for k, overlap in enumerate(overlaps):
+                    inside = np.zeros(len(a), bool)
+                    for home in _homes(units, centres, overlap).T:
+                        inside |= (widest[k][b] == home[a][:, None]).any(axis=1)
+                    found[:, k + 1] += np.bincount(b[inside], minlength=len(ids))
+        used = np.flatnonzero(found[:, 0])
+        yield pd.DataFrame({"query": used, "found": list(found[used])})
+
+    sums = [F.sum(F.get("found", F.lit(k))).alias(f"n{k}") for k in range(len(overlaps) + 1)]
+    counts = vectors.select("vec", "x").mapInPandas(compare, "query long, found array<long>").groupBy("query").agg(*sums)
+    table = np.array([r[1:] for r in counts.collect()], float).reshape(-1, len(overlaps) + 1)
+    return (table[:, 1:] / table[:, :1]).mean(axis=0).tolist() if len(table) else [1.0] * len(overlaps)
+
+
+def sufficient_overlap(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float) -> int:
+    """The overlap, doubled until the audited vectors share shards with the vectors near them."""
+    audited = _sample(vectors, AUDITED, seed=1)
+    while overlap < len(centres):
+        tried = [overlap, 2 * overlap, 4 * overlap]
+        for width, recall in zip(tried, shard_recall(vectors, audited, centres, tried, least), strict=True):
+            if recall >= LEAST_RECALL:
+                return width
+        overlap *= 8
+    return overlap
+
+
 def embedding_links(vectors: DataFrame, least: float = SIMILARITY, overlap: int = OVERLAP) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vec_id`` and ``embedding``."""
     raw = F.transform("embedding", lambda x: x.cast("double"))
@@ -208,7 +266,8 @@ def embedding_links(vectors: DataFrame, least: float = SIMILARITY, overlap: int
         return vectors.select(
             "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
         )
-    centres = _centres(unique, min(MAX_CENTRES, -(-count // SHARD_ROWS)))
+    centres = spread_centres(_sample(unique, min(MAX_CENTRES, -(-count // SHARD_ROWS)), seed=0)[1], least)
+    overlap = sufficient_overlap(unique, centres, overlap, least)
     schema = "vec long, copies long, homes array<long>, unit array<double>"
     homed = unique.select("vec", "copies", "x").mapInPandas(_assign(centres, overlap), schema)
     homed = stored(homed, "shards").withColumn("shard", F.explode("homes"))

@@ -162,6 +162,31 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i, _ in odd)
 
 
+def test_a_dense_group_keeps_its_links(spark):
+    draw = np.random.default_rng(8)
+    dense = draw.normal(size=32) + draw.normal(scale=0.17, size=(4500, 32))
+    vectors = np.concatenate([dense, draw.normal(size=(1500, 32))])
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embedding_links.embedding_links(docs).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    assert links.sum() > 10_000_000 and sum(found.values()) >= 0.99 * links.sum()
+    assert all(found[i] <= n for i, n in enumerate(links))
+
+
+def test_overlap_grows_until_near_vectors_meet(spark):
+    draw = np.random.default_rng(9)
+    first = draw.normal(size=(600, 32))
+    vectors = np.concatenate([first, first + draw.normal(scale=0.2, size=first.shape)])
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec long, x array<double>")
+    centres = embedding_links._units(list(draw.normal(size=(300, 32))))
+    overlap = embedding_links.sufficient_overlap(docs, centres, 1, 0.95)
+    units = embedding_links._units(list(vectors))
+    homes = [set(h) for h in embedding_links._homes(units, centres, overlap).tolist()]
+    pairs = [(a, b) for a, b in np.argwhere(units @ units.T >= 0.95) if a < b]
+    assert overlap > 1 and np.mean([bool(homes[a] & homes[b]) for a, b in pairs]) > 0.98
+
+
 def test_secrets_are_found_and_redacted(spark, none):
     # Credentials made up for this test.
     key, token = "AKIA" + "Q7" * 8, "9f3b" * 10
