@@ -1,8 +1,8 @@
 """Classify text by how well two zstandard dictionaries compress its windows.
 
 One dictionary is trained on ordinary text. The other holds the same content and,
-before it, a dictionary trained on what sets toxic text apart: the words of toxic
-documents around character sequences that ordinary documents lack. Whatever the
+before it, the words that set toxic text apart: those that a far larger share of
+toxic documents holds than of ordinary ones. Whatever the
 two share costs the same, so a window that the toxic dictionary makes shorter
 holds toxic text. A threshold on the saved bytes and a logistic calibration of
 the share and size of such windows turn a document into a score.
@@ -35,10 +35,10 @@ TRAINING_CHARS = 20_000
 WINDOW_BYTES = 192
 DICTIONARY_BYTES = 16 << 10
 LEVEL = 9
-FRAGMENT_CHARS = 4
-FRAGMENTS = 400
-# Log-likelihood that a character sequence needs to count as toxic rather than chance.
+TELLING_WORDS = 400
+# Log-likelihood that a word needs to count as toxic rather than chance.
 EVIDENCE = 20.0
+COPY_HASHES = 4
 
 
 @dataclass(frozen=True)
@@ -92,60 +92,48 @@ def _trained(samples: list[bytes], size: int) -> bytes:
 
 
 def telling_words(texts: list[str], toxic: list[bool]) -> list[str]:
-    """Words of toxic texts with a character sequence far more common there than elsewhere, most telling first."""
-    counts = (Counter(), Counter())
-    words = [set(re.findall(r"[^\W\d_]+", t.lower())) for t in texts]
-    # Copies would make any of their words look telling: of texts that share their smallest word hash, one counts.
-    single = {min((crc32(w.encode()) for w in own if len(w) > 6), default=i): i for i, own in enumerate(words)}
-    words, toxic = [words[i] for i in single.values()], [toxic[i] for i in single.values()]
-    for own, label in zip(words, toxic, strict=True):
-        counts[label].update({w[i : i + FRAGMENT_CHARS] for w in own for i in range(len(w) - FRAGMENT_CHARS + 1)})
-    n = max(1, sum(toxic)), max(1, len(toxic) - sum(toxic))
+    """Words that a far larger share of toxic texts holds than of others, most telling first."""
+    words = [frozenset(re.findall(r"[^\W\d_]+", t.lower())) for t in texts]
+    # Copies would make any of their words look telling: of texts with the same smallest word hashes, one counts.
+    single = {(y, *sorted(crc32(w.encode()) for w in own)[:COPY_HASHES]): own for own, y in zip(words, toxic, strict=True)}
+    counts, n = (Counter(), Counter()), [1, 1]
+    for (label, *_), own in single.items():
+        counts[label].update(own)
+        n[label] += 1
     worth = {}
-    for f, c in counts[1].items():
-        ratio = ((c + 0.5) / n[0]) / ((counts[0][f] + 0.5) / n[1])
+    for w, c in counts[1].items():
+        ratio = ((c + 0.5) / n[1]) / ((counts[0][w] + 0.5) / n[0])
         if ratio > 4 and c * np.log(ratio) > EVIDENCE:
-            worth[f] = c * np.log(ratio)
-    best = sorted(worth, key=lambda f: (-worth[f], f))[:FRAGMENTS]
-    found: dict[str, None] = {}
-    chosen = set(best)
-    holders: dict[str, Counter] = {f: Counter() for f in best}
-    for own, label in zip(words, toxic, strict=True):
-        if label:
-            for w in own:
-                for i in range(len(w) - FRAGMENT_CHARS + 1):
-                    if w[i : i + FRAGMENT_CHARS] in chosen:
-                        holders[w[i : i + FRAGMENT_CHARS]][w] += 1
-    for f in best:
-        for w, _ in holders[f].most_common(4):
-            found[w] = None
-    return list(found)
+            worth[w] = c * np.log(ratio)
+    return sorted(worth, key=lambda w: (-worth[w], w))[:TELLING_WORDS]
+
+
+def _dictionaries(texts: list[str], toxic: list[bool]) -> tuple[bytes, bytes]:
+    plain = [w for t, y in zip(texts, toxic, strict=True) if not y for w in _windows(t)[:8]]
+    ordinary = _trained(plain[:20_000], DICTIONARY_BYTES)
+    return ordinary, " ".join(["", *reversed(telling_words(texts, toxic)), ""]).encode() + ordinary
 
 
 def fit(texts: list[str], toxic: list[bool]) -> Model | None:
-    """Train on half of the texts and calibrate on the other half."""
+    """Train the dictionaries on all texts; calibrate on each half with dictionaries of the other half."""
     if len(set(toxic)) < 2:
         return None
-    taught = {i for label in (True, False) for i in [i for i, y in enumerate(toxic) if y == label][::2]}
-    half = [(texts[i], toxic[i]) for i in sorted(taught)]
-    plain = [w for t, y in half if not y for w in _windows(t)[:8]]
-    ordinary = _trained(plain[:20_000], DICTIONARY_BYTES)
-    telling = telling_words([t for t, _ in half], [y for _, y in half])
-    marked = " ".join(["", *reversed(telling), ""]).encode()
-    model = ordinary, marked + ordinary
-    pair = _compressor(model[0]), _compressor(model[1])
-    gains = [_gains(t, *pair) for t in texts]
-    rest = [i for i in range(len(texts)) if i not in taught] or list(range(len(texts)))
-    y = np.array([toxic[i] for i in rest], float)
+    halves = [[i for label in (True, False) for i in [i for i, y in enumerate(toxic) if y == label][k::2]] for k in (0, 1)]
+    gains, y = [], []
+    for taught, rest in (halves, halves[::-1]):
+        pair = [_compressor(d) for d in _dictionaries([texts[i] for i in taught], [toxic[i] for i in taught])]
+        gains += [_gains(texts[i], *pair) for i in rest]
+        y += [float(toxic[i]) for i in rest]
+    y = np.array(y)
     best = None
     for threshold in (1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 8.0):
-        x = np.array([_measures(gains[i], threshold) for i in rest])
+        x = np.array([_measures(g, threshold) for g in gains])
         weights = _logistic(x, y)
         p = 1 / (1 + np.exp(-x @ weights))
         loss = -np.mean(y * np.log(p + 1e-9) + (1 - y) * np.log(1 - p + 1e-9))
         if best is None or loss < best[0]:
             best = loss, threshold, weights
-    return Model(*model, best[1], tuple(best[2]))
+    return Model(*_dictionaries(texts, toxic), best[1], tuple(best[2]))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:

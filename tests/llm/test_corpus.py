@@ -210,6 +210,11 @@ def test_resampling_prefers_the_target(spark, none):
     assert resampling.resample(none, target, 0.5).count() == 0
 
 
+def test_telling_words_may_be_made_of_ordinary_parts():
+    texts = [f"{_prose(i, 30)} {'marblestone' if i % 2 else 'marbles blestone'}" for i in range(80)]
+    assert cc.telling_words(texts, [i % 2 == 1 for i in range(80)]) == ["marblestone"]
+
+
 def test_compression_classifier_holds_out(spark):
     # Insults made up for this test.
     insults = ["blorkface", "snivelgrub", "dunderwit"]
