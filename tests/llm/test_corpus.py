@@ -84,6 +84,16 @@ def test_mix_reaches_its_targets(docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_small_sources_reach_their_targets(spark):
+    large = [(i, "a " * 20_000, "large") for i in range(40)]
+    small = [(100 + i, "b " * n, f"small{i}") for i, n in enumerate((5, 12, 70, 900))]
+    taken, target = collections.Counter(), {}
+    for r in mixing.mix_sources(spark.createDataFrame([*large, *small], "doc_id long, text string, source string")).collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] + 1 for s in target) and len(target) == 5
+
+
 def test_shards_hold_every_document_once(spark, docs, rows, none, tmp_path):
     found = sharding.with_slots(sharding.write_shards(docs, f"file://{tmp_path}/a", shards=4, bucket_bytes=4096)).collect()
     assert collections.Counter((r.doc_id, r.text) for r in found) == collections.Counter(r[:2] for r in rows)
