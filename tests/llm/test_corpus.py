@@ -209,6 +209,19 @@ def test_secrets_are_found_and_redacted(spark, none):
     assert secrets.find_secrets(none).count() == 0
 
 
+def test_secrets_inside_words_are_candidates(spark):
+    # Credentials made up for this test.
+    key, token, slashed = "AKIA" + "Q7" * 8, "9f3b" * 10, "secret=ab12/cd34/ef56gh78"
+    texts = [f'{{"token":"{token}","ttl":3600}}', f"https://a.example/x?key={key}&x=1", f"{key},us-east-1", slashed,
+             f'{{"id":"{token[1:]}","key":"{key}"}}', "see https://a.example/files/2024/report1.html"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.label_findings(secrets.with_features(secrets.candidates(docs), [])).collect()
+    labels = {(r.doc_id, r.value): r.label for r in found}
+    sure = {(0, token), (1, key), (2, key), (3, slashed[7:]), (4, key)}
+    assert {k for k, label in labels.items() if label == 1} == sure
+    assert (4, token[1:]) in labels and labels[5, "//a.example/files/2024/report1.html"] == 0
+
+
 def test_resampling_prefers_the_target(spark, none):
     common = _prose(7, 150).split()
     good = [(i, " ".join(random.Random(i).choices(common, k=100))) for i in range(60)]
