@@ -5,8 +5,9 @@ next power of four of the sequence count, and walks on from slots beyond the
 count until it lands on a real one. No sort of random keys is needed, any slot
 can be found again from the key, and a new key gives a new epoch. Slots are cut
 into ranges of ``SHARD_SEQUENCES``; each range is one shard of records with a
-fixed stride, so a reader finds slot s at byte (s mod range) * stride of shard
-s // range and resumes there.
+fixed stride, so a reader finds slot s at byte (s mod range) * stride of the data
+of shard s // range and resumes there. That data is one value of a compressed
+table, so a reader loads the whole shard first; offsets count within it.
 
 Defined cases: a null or empty text is one end-of-text token; equal rows keep a
 slot each; the end of the last sequence of a chunk is padded; an empty table
