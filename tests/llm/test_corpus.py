@@ -147,6 +147,12 @@ def test_near_duplicates_share_a_class(docs, none):
     assert set(range(2, 38)) <= set(kept) and near_duplicates.drop_near_duplicates(none).count() == 0
 
 
+def test_short_near_copies_share_a_sketch():
+    texts = np.random.default_rng(6).integers(0, 1 << 63, (2000, 5)).astype(np.uint64)
+    sketches = near_duplicates.order_sketches
+    assert sum(not np.isin(sketches(t), sketches(t[:4])).any() for t in texts) <= 2
+
+
 @pytest.mark.parametrize("components", [[0, 1, 2, 3, 4, 5], [0, 0, 2, 2, 4, 5]])
 def test_components_of_equal_size_are_compared(components):
     draw = np.random.default_rng(4)
