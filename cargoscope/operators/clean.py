@@ -31,16 +31,14 @@ def canonical_status(col: str = "status"):
     return expr.otherwise(trimmed)
 
 
-def shipments_clean(ship: DataFrame) -> DataFrame:
-    """One canonical row per shipment id.
+# Of differing rows of one shipment, the greatest in this order of columns wins.
+_WINNING = ["delay_days", "status", "actual_delivery_date"]
+SHIPMENT_RANK = _WINNING + [c for c in SHIPMENT_COLUMNS if c not in _WINNING and c != "shipment_id"]
 
-    Status is trimmed and canonicalised, carrier names are trimmed and
-    lower-cased. Where an id has differing rows the one with the greatest
-    delay_days wins, then the greatest status, then the latest actual
-    delivery date (NULL lowest); remaining columns only break exact ties so
-    the result never depends on partitioning.
-    """
-    normal = ship.select(
+
+def normal_shipments(ship: DataFrame) -> DataFrame:
+    """Raw shipments with trimmed, canonical status and trimmed, lower-case carrier names."""
+    return ship.select(
         *[
             canonical_status().alias("status") if c == "status"
             else F.lower(F.trim("carrier_name")).alias("carrier_name") if c == "carrier_name"
@@ -48,9 +46,17 @@ def shipments_clean(ship: DataFrame) -> DataFrame:
             for c in SHIPMENT_COLUMNS
         ]
     )
-    order = ["delay_days", "status", "actual_delivery_date"]
-    rest = [c for c in SHIPMENT_COLUMNS if c not in order and c != "shipment_id"]
-    best = normal.groupBy("shipment_id").agg(F.max(F.struct(*order, *rest)).alias("row"))
+
+
+def shipments_clean(ship: DataFrame) -> DataFrame:
+    """One canonical row per shipment id.
+
+    Where an id has differing rows the one with the greatest
+    delay_days wins, then the greatest status, then the latest actual
+    delivery date (NULL lowest); remaining columns only break exact ties so
+    the result never depends on partitioning.
+    """
+    best = normal_shipments(ship).groupBy("shipment_id").agg(F.max(F.struct(*SHIPMENT_RANK)).alias("row"))
     return best.select("shipment_id", *[F.col(f"row.{c}").alias(c) for c in SHIPMENT_COLUMNS[1:]])
 
 

@@ -20,21 +20,23 @@ from pyspark.sql.types import StructType
 from cargoscope.session import storage_root
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and the path as its own type."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A name for the state of some files or folders: it changes with their paths, sizes and times."""
-    h = hashlib.sha256()
-    for path in sorted(paths):
-        fs, p = _fs(spark, path)
-        status = fs.getFileStatus(p)
-        size = fs.getContentSummary(p).getLength()
-        h.update(f"{status.getPath().toString()}|{size}|{status.getModificationTime()}\n".encode())
-    return h.hexdigest()[:20]
+    """A name for the state of some files or folders: it changes with the path, size or time of any file in them."""
+    lines = []
+    for path in paths:
+        fs, p = file_system(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            file = files.next()
+            lines.append(f"{file.getPath().toString()}|{file.getLen()}|{file.getModificationTime()}\n")
+    return hashlib.sha256("".join(sorted(lines)).encode()).hexdigest()[:20]
 
 
 def home(spark: SparkSession, job: str, source: str) -> str:
@@ -44,7 +46,7 @@ def home(spark: SparkSession, job: str, source: str) -> str:
 
 def versions(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
     """(sequence, path, complete) of every version folder of ``table``, oldest first."""
-    fs, root = _fs(spark, table)
+    fs, root = file_system(spark, table)
     if not fs.exists(root):
         return []
     out = []
@@ -85,7 +87,7 @@ def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -
 
 def read_partitions(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """A table kept by ``replace_partitions``; one never written is empty."""
-    fs, root = _fs(spark, table)
+    fs, root = file_system(spark, table)
     return spark.read.schema(schema).parquet(table) if fs.exists(root) else spark.createDataFrame([], schema)
 
 
