@@ -1,11 +1,11 @@
-"""Saved models under the storage root, keyed by the input tables they were trained on.
-
-A model folder is ``<root>/models/<kind>/<fingerprint>``, where the kind
-carries a version that changes with the training code and the fingerprint
-hashes the paths, sizes and modification times of the input tables. Jobs
-that only apply a model (scoring, importance, actions) reuse a saved model
-for unchanged inputs instead of training again. A folder counts
-only once its ``_DONE`` marker is written, after every part was saved.
+"""Saved models under the storage root, with one current version of each.
+
+The versions of a model share a folder named after its kind, which carries a
+number that changes with the training code, and its input tables. Training
+writes a new version and makes it current only once every part is saved,
+so a failure leaves the earlier version in use. Jobs that apply a model take the
+current version, however the inputs have changed since. Training jobs
+train again only when they have.
 """
 
 from __future__ import annotations
@@ -15,38 +15,33 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
-from cargoscope.session import storage_root
-from cargoscope.sources.store import fingerprint
+from cargoscope.sources.parts import current_parts, new_folder, publish
+from cargoscope.sources.store import fingerprint, home
 
 T = TypeVar("T")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _home(spark: SparkSession, kind: str, inputs: Sequence[str]) -> str:
+    return home(spark, f"models/{kind}", "|".join(sorted(inputs)))
 
 
-def model_path(spark: SparkSession, kind: str, inputs: Sequence[str]) -> str:
-    return f"{storage_root(spark)}/models/{kind}/{fingerprint(spark, inputs)}"
+def model_path(spark: SparkSession, kind: str, inputs: Sequence[str]) -> str | None:
+    """The folder of the current version, or None before the first."""
+    return current_parts(spark, _home(spark, kind, inputs)).get("model")
 
 
-def is_done(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, f"{path}/_DONE")
-    return bool(fs.exists(p))
-
-
-def mark_done(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, f"{path}/_DONE")
-    fs.create(p, True).close()
+def train_if_changed(spark: SparkSession, kind: str, inputs: Sequence[str], train: Callable[[str], object]) -> str:
+    """The folder of a version trained on the present state of the inputs, training it if there is none."""
+    folder, state = _home(spark, kind, inputs), fingerprint(spark, inputs)
+    current = current_parts(spark, folder)
+    if current.get("inputs") != state:
+        current = {"model": new_folder(folder), "inputs": state}
+        train(current["model"])
+        publish(spark, folder, current)
+    return current["model"]
 
 
 def load_or_train(spark: SparkSession, kind: str, inputs: Sequence[str],
-                  train: Callable[[str], T], load: Callable[[str], T]) -> T:
-    """The saved model for these inputs, training and saving it first when there is none."""
-    path = model_path(spark, kind, inputs)
-    if is_done(spark, path):
-        return load(path)
-    model = train(path)
-    mark_done(spark, path)
-    return model
+                  train: Callable[[str], object], load: Callable[[str], T]) -> T:
+    """The current version, training the first one when there is none."""
+    return load(model_path(spark, kind, inputs) or train_if_changed(spark, kind, inputs, train))

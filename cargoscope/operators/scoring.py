@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargoscope.functions import sqltext as q
 from cargoscope.functions.metrics import count_if, r_up
+from cargoscope.functions.running import totals_above
 from cargoscope.operators.clean import CTE_S
 from cargoscope.operators.views import CTE_V
 
@@ -125,32 +126,20 @@ def confusion_matrix(scored: DataFrame, threshold: float = 0.4) -> DataFrame:
 def roc_pr_curves(scored: DataFrame) -> DataFrame:
     """ROC and precision-recall points at every distinct score, with the trapezoid ROC AUC.
 
-    Rows are first counted per distinct score; running sums over those
-    counts (descending score) give the cumulative true and false positives.
-    The window runs over distinct scores, not rows, and scores rounded to
-    three decimals have at most 1,001 values.
+    Rows are first counted per distinct score; totals over the higher scores give the
+    true and false positives of a point and of the one before it.
     """
     by_p = scored.groupBy(F.col("p").alias("threshold")).agg(
         count_if(F.col("label") == 1).alias("pos"), count_if(F.col("label") != 1).alias("neg"))
-    desc = Window.orderBy(F.col("threshold").desc())
-    run = desc.rowsBetween(Window.unboundedPreceding, 0)
-    everyone = Window.partitionBy()
-    pts = by_p.select(
-        "threshold",
-        F.sum("pos").over(run).alias("tp"), F.sum("neg").over(run).alias("fp"),
-        F.sum("pos").over(everyone).alias("P"), F.sum("neg").over(everyone).alias("N"),
-    )
-    pts = pts.withColumn("tpr", F.try_divide(F.col("tp").cast("double"), F.col("P").cast("double"))).withColumn(
-        "fpr", F.try_divide(F.col("fp").cast("double"), F.col("N").cast("double")))
-    prev_t = F.coalesce(F.lag("tpr").over(desc), F.lit(0.0))
-    prev_f = F.coalesce(F.lag("fpr").over(desc), F.lit(0.0))
-    pts = pts.withColumn("area", (F.col("fpr") - prev_f) * (F.col("tpr") + prev_t) / 2)
-    last_t = F.last("tpr").over(everyone.orderBy(F.col("threshold").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing))
-    last_f = F.last("fpr").over(everyone.orderBy(F.col("threshold").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing))
-    tail = (1 - last_f) * (1 + last_t) / 2
-    auc = F.sum("area").over(everyone) + tail
+    pts = totals_above(by_p.withColumn("all", F.lit(0)), ["all"], "threshold", ["pos", "neg"])
+    pts = pts.withColumns({"tp": F.col("pos_above") + F.col("pos"), "fp": F.col("neg_above") + F.col("neg")})
+
+    def rate(part: str, whole: str):
+        return F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+
+    pts = pts.withColumns({"tpr": rate("tp", "pos_total"), "fpr": rate("fp", "neg_total")})
+    area = (F.col("fpr") - rate("neg_above", "neg_total")) * (F.col("tpr") + rate("pos_above", "pos_total")) / 2
+    auc = pts.agg(F.sum(area)).scalar()
     return pts.select(
         F.col("threshold").cast("double").alias("threshold"), "tpr", "fpr",
         F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double")).alias("precision"),

@@ -1,23 +1,31 @@
 """Jobs for the delay classifier, the severity regression and their preprocessing outputs.
 
 Training jobs save the selected model under the storage root (see
-``models.registry``); scoring jobs reuse it for unchanged inputs.
+``models.registry``); scoring jobs apply the saved one.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.models import classifier, features, forecast, prep, regressor, registry, supplier_risk
 from cargoscope.models.features import DELAY_CATEGORICAL, DELAY_NUMERIC, VIEW_EXTRA
+from cargoscope.operators.monitoring import monitor_delay_model
 from cargoscope.operators.scoring import scores_from_probability
 from cargoscope.plans.common import inventory_rows, shipments, star, view
-from cargoscope.session import run_folder
+from cargoscope.session import run_folder, stored
 from cargoscope.sources import load, store
 
+logger = logging.getLogger(__name__)
+
 SHIPMENT_INPUTS = ["fact_shipments", "dim_suppliers", "dim_products", "dim_warehouses"]
 
+# Saved models by kind; the number changes with the training code.
+CLASSIFIER, SEVERITY, FORECASTER = "delay_classifier-3", "severity_model-3", "stock_forecaster-4"
+
 SCORES_SCHEMA = ("shipment_id string, status string, delay_risk_score double, risk_level string, "
                  "risk_flag boolean, delay_probability double")
 
@@ -93,23 +101,23 @@ def split_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ classifier
 
-def _train_classifier(spark: SparkSession, folder: str, path: str):
-    report, bundle = classifier.train_delay_classifier(_delay_rows(spark, folder))
+def _train_classifier(rows: DataFrame, path: str) -> None:
+    report, bundle = classifier.train_delay_classifier(rows)
     bundle.save(f"{path}/bundle")
-    report.write.mode("overwrite").parquet(f"{path}/report")
-    return bundle
+    report.write.parquet(f"{path}/report")
 
 
 def delay_bundle(spark: SparkSession, folder: str) -> classifier.Bundle:
+    """The saved delay classifier, trained first if there is none."""
     return registry.load_or_train(
-        spark, "delay_classifier-2", _inputs(folder),
-        lambda path: _train_classifier(spark, folder, path),
+        spark, CLASSIFIER, _inputs(folder), lambda path: _train_classifier(_delay_rows(spark, folder), path),
         lambda path: classifier.Bundle.load(spark, f"{path}/bundle"))
 
 
 def train_delay_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    delay_bundle(spark, folder)
-    path = registry.model_path(spark, "delay_classifier-2", _inputs(folder))
+    """Train and save the classifier, unless the saved one has seen these inputs, and return its report."""
+    path = registry.train_if_changed(
+        spark, CLASSIFIER, _inputs(folder), lambda path: _train_classifier(_delay_rows(spark, folder), path))
     return spark.read.parquet(f"{path}/report")
 
 
@@ -138,24 +146,28 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ severity
 
-def _train_severity(spark: SparkSession, folder: str, path: str):
-    report, bundle, baseline = regressor.train_severity_model(severity_features(spark, folder))
+def _train_severity(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    report, bundle, baseline = regressor.train_severity_model(rows)
     bundle.save(f"{path}/bundle")
-    report.withColumn("median_baseline_mae", F.lit(baseline)).write.mode("overwrite").parquet(f"{path}/report")
-    return bundle
+    report.withColumn("median_baseline_mae", F.lit(baseline)).write.parquet(f"{path}/report")
 
 
 def severity_bundle(spark: SparkSession, folder: str) -> regressor.SeverityBundle:
+    """The saved severity model, trained first if there is none."""
     return registry.load_or_train(
-        spark, "severity_model-2", _inputs(folder),
-        lambda path: _train_severity(spark, folder, path),
+        spark, SEVERITY, _inputs(folder), lambda path: _train_severity(spark, severity_features(spark, folder), path),
         lambda path: regressor.SeverityBundle.load(spark, f"{path}/bundle"))
 
 
+def severity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Test errors of the severity candidates beside the error of always predicting the training median."""
+    path = registry.train_if_changed(
+        spark, SEVERITY, _inputs(folder), lambda path: _train_severity(spark, severity_features(spark, folder), path))
+    return spark.read.parquet(f"{path}/report")
+
+
 def train_severity_model(spark: SparkSession, folder: str) -> DataFrame:
-    severity_bundle(spark, folder)
-    path = registry.model_path(spark, "severity_model-2", _inputs(folder))
-    return spark.read.parquet(f"{path}/report").drop("median_baseline_mae")
+    return severity_report(spark, folder).drop("median_baseline_mae")
 
 
 def severity_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,21 +254,29 @@ def stockout_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.stockout_alerts(inventory_rows(spark, folder))
 
 
-def _train_forecaster(spark: SparkSession, folder: str, path: str):
-    model, quality = forecast.train_forecaster(inventory_ts_features(spark, folder))
+def _train_forecaster(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    model, quality = forecast.train_forecaster(rows)
     model.save(f"{path}/forecaster")
     spark.createDataFrame([(quality["model_mae"], quality["persistence_mae"])],
-                          "model_mae double, persistence_mae double").write.mode("overwrite").parquet(f"{path}/quality")
-    return model
+                          "model_mae double, persistence_mae double").write.parquet(f"{path}/quality")
 
 
 def forecaster(spark: SparkSession, folder: str) -> forecast.Forecaster:
+    """The saved stock forecaster, trained first if there is none."""
     return registry.load_or_train(
-        spark, "stock_forecaster-3", _inputs(folder, INVENTORY_INPUTS),
-        lambda path: _train_forecaster(spark, folder, path),
+        spark, FORECASTER, _inputs(folder, INVENTORY_INPUTS),
+        lambda path: _train_forecaster(spark, inventory_ts_features(spark, folder), path),
         lambda path: forecast.Forecaster.load(spark, f"{path}/forecaster"))
 
 
+def forecaster_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Test error of the forecaster beside that of predicting no change."""
+    path = registry.train_if_changed(
+        spark, FORECASTER, _inputs(folder, INVENTORY_INPUTS),
+        lambda path: _train_forecaster(spark, inventory_ts_features(spark, folder), path))
+    return spark.read.parquet(f"{path}/quality")
+
+
 def inventory_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast every series 30 days ahead, export the table as headered CSV and return it read back."""
     table = forecast.forecast_table(inventory_ts_features(spark, folder), forecaster(spark, folder))
@@ -269,6 +289,63 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_backtest(inventory_ts_features(spark, folder), forecaster(spark, folder))
 
 
+# ------------------------------------------------------------ all models
+
+MODEL_RUNS = "model string, status string, rows bigint, metric string, value double, baseline double, beats_baseline boolean"
+
+
+def train_all_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, save and apply all four models; one row for each, also when its training failed.
+
+    A failure is logged and leaves the other models and its own earlier version alone. ``baseline`` comes
+    from the features, so a failed model has one too.
+    """
+
+    def classify() -> float:
+        value = train_delay_classifier(spark, folder).filter("selected").first()["test_auc"]
+        score_shipments(spark, folder)
+        return value
+
+    def severity() -> float:
+        return train_severity_model(spark, folder).filter("selected").first()["test_mae"]
+
+    def supplier() -> None:
+        supplier_risk_job(spark, folder)
+
+    def stock() -> float:
+        value = forecaster_quality(spark, folder).first()["model_mae"]
+        inventory_forecast_job(spark, folder)
+        return value
+
+    runs = [
+        ("delay_classifier", delay_features, "test_auc", lambda rows: 0.5, classify),
+        ("delay_severity", severity_features, "test_mae", regressor.median_mae, severity),
+        ("supplier_risk", supplier_risk_features, None, lambda rows: None, supplier),
+        ("inventory_forecast", inventory_ts_features, "test_mae", forecast.persistence_mae, stock),
+    ]
+    report = []
+    for name, features_of, metric, baseline_of, train in runs:
+        rows = stored(features_of(spark, folder), "training-rows")
+        baseline, value, status = baseline_of(rows), None, "SUCCESS"
+        try:
+            value = train()
+        except Exception:  # whatever stops one model must not stop the others
+            logger.exception("training %s failed", name)
+            status = "FAILED"
+        beats = None if value is None else value > baseline if metric == "test_auc" else value < baseline
+        report.append((name, status, rows.count(), metric, value, baseline, beats))
+    return spark.createDataFrame(report, MODEL_RUNS)
+
+
+def delay_model_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly quality and drift of the saved delay model on shipments with a known outcome."""
+    known = _feature_view(spark, folder).filter(F.col("status").isin(*features.TRAINABLE_STATUSES)).select(
+        "shipment_id", "ship_date", F.col("is_delayed").cast("int").alias("label"))
+    scores = shipment_scores(spark, folder).select("shipment_id", F.col("delay_probability").alias("p"), "risk_flag")
+    # Several aggregates read the scores, so the model is applied once.
+    return monitor_delay_model(stored(known.join(scores, "shipment_id"), "monitored-scores"))
+
+
 # ------------------------------------------------------------ loading
 
 def load_star_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

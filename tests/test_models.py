@@ -118,10 +118,7 @@ def test_delay_classifier_quality_reload_and_export(spark, sf001, tmp_path):
 
 
 def test_severity_model_beats_median(spark, sf001):
-    jobs.severity_bundle(spark, sf001)
-    from cargoscope.models import registry
-    path = registry.model_path(spark, "severity_model-1", jobs._inputs(sf001))
-    rows = spark.read.parquet(f"{path}/report").collect()
+    rows = jobs.severity_report(spark, sf001).collect()
     chosen = [r for r in rows if r["selected"]]
     assert len(chosen) == 1 and chosen[0]["test_mae"] < chosen[0]["median_baseline_mae"]
     actions = jobs.severity_actions(spark, sf001)
@@ -225,6 +222,8 @@ def test_inventory_ts_features_brute_force(spark, sf0001):
 
 
 def test_forecast_outputs(spark, sf001):
+    quality = jobs.forecaster_quality(spark, sf001).first()
+    assert quality["model_mae"] <= quality["persistence_mae"]
     table = jobs.inventory_forecast_job(spark, sf001)
     assert table.count() == table.select("product_id", "warehouse_id").distinct().count()
     bt = jobs.forecast_backtest(spark, sf001)
