@@ -9,6 +9,7 @@ from cargoscope.operators import dashboard
 from cargoscope.plans import dashboard_jobs, refresh_jobs
 from cargoscope.plans.common import view
 from cargoscope.plans.refresh_jobs import PageFilters, dashboard_refresh, dashboard_table
+from tests.oracle import rows_of_spark
 
 
 @pytest.fixture(autouse=True)
@@ -27,7 +28,7 @@ def test_refresh_stores_every_dataset(spark, odd):
         expected = getattr(dashboard_jobs, name)(spark, odd)
         found = dashboard_table(spark, odd, name)
         assert found.columns == expected.columns and found.count() == report[name][1] == expected.count()
-        assert found.exceptAll(expected).count() == 0 or name in ("supplier_performance", "linear_stock_forecast", "days_of_supply")
+        assert sorted(map(str, rows_of_spark(found, 6))) == sorted(map(str, rows_of_spark(expected, 6)))
 
 
 def test_filters_hold_for_their_page(spark, odd):
