@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cargoscope.operators import tracking
 from cargoscope.plans.common import shipments, star
 from cargoscope.sources import store
+from cargoscope.sources.parts import NULL_PART, current_parts, publish, read_parts, write_parts
 from cargoscope.sources.schemas import RAW_SCHEMAS
 from cargoscope.streaming import tracking_stream as ts
 
@@ -63,37 +63,38 @@ def apply_tracking_updates(spark: SparkSession, folder: str, table: str | None =
     return tracking.shipment_status_table(store.read_table(spark, table))
 
 
-STORED_INVENTORY = StructType([*RAW_SCHEMAS["fact_inventory"], StructField("month", StringType())])
-
-
 def stored_inventory(spark: SparkSession, table: str) -> DataFrame:
     """The stored inventory table."""
-    return store.read_partitions(spark, table, STORED_INVENTORY).select(*tracking.INVENTORY_COLUMNS)
+    return read_parts(spark, current_parts(spark, table).values(), RAW_SCHEMAS["fact_inventory"])
 
 
 def merge_inventory_batch(spark: SparkSession, table: str, batch: DataFrame) -> None:
     """Upsert a batch of stock rows into the stored inventory table.
 
-    The table is partitioned by month; only the months of the batch are read and rewritten.
+    The table is kept by month. Only the months of the batch are read and written anew; frames read before
+    stay valid, because their files are left in place.
     """
     month = F.date_format("date", "yyyy-MM")
-    months = batch.select(month.alias("_month")).distinct()
-    before = store.read_partitions(spark, table, STORED_INVENTORY)
-    before = before.join(months, before["month"].eqNullSafe(months["_month"]), "left_semi")
-    store.replace_partitions(tracking.merge_inventory(before, batch).withColumn("month", month), table, "month")
+    parts = current_parts(spark, table)
+    months = {r[0] or NULL_PART for r in batch.select(month).distinct().collect()}
+    before = read_parts(spark, [parts[m] for m in months & parts.keys()], RAW_SCHEMAS["fact_inventory"])
+    publish(spark, table, parts | write_parts(tracking.merge_inventory(before, batch), table, month))
 
 
 def inventory_daily_merge(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
-    """Merge the stock history into the stored inventory table.
+    """Merge the stock history into the stored inventory table, quarter by quarter in order of date.
 
-    The date is part of the key, so the daily batches of a history never meet and
-    are applied side by side; a daily run passes the day's rows to
-    ``merge_inventory_batch``. By default every state of the raw stock rows has
+    The date is part of the key, so the days of a quarter never meet and are applied side by side; a daily run
+    passes the day's rows to ``merge_inventory_batch``. By default every state of the raw stock rows has
     one stored table.
     """
     if table is None:
         table = store.home(spark, "inventory_store", store.fingerprint(spark, [f"{folder}/fact_inventory.parquet"]))
-    merge_inventory_batch(spark, table, star(spark, folder).inventory)
+    rows = star(spark, folder).inventory
+    quarter = F.date_trunc("quarter", "date")
+    for start in sorted(r[0] for r in rows.select(quarter).distinct().collect() if r[0]):
+        end = F.add_months(F.lit(start.date()), 3)
+        merge_inventory_batch(spark, table, rows.filter((F.col("date") >= F.lit(start.date())) & (F.col("date") < end)))
     return stored_inventory(spark, table)
 
 

@@ -14,8 +14,6 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cargoscope.session import storage_root
 
@@ -83,20 +81,3 @@ def replace_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
-
-
-def read_partitions(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """A table kept by ``replace_partitions``; one never written is empty."""
-    fs, root = file_system(spark, table)
-    return spark.read.schema(schema).parquet(table) if fs.exists(root) else spark.createDataFrame([], schema)
-
-
-def replace_partitions(df: DataFrame, table: str, column: str) -> None:
-    """Replace the partitions of ``table`` that ``df`` has rows for; files of all others stay as they are.
-
-    Rows are dealt by partition, and Spark splits large partitions over tasks.
-    New files move into place only after every task has finished, so ``df`` may
-    read the table itself.
-    """
-    df.hint("rebalance", F.col(column)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table)

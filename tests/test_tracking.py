@@ -13,6 +13,7 @@ from cargoscope.operators.clean import INVENTORY_CLEAN_SQL, inventory_clean
 from cargoscope.plans import tracking_jobs as jobs
 from cargoscope.plans.common import shipments, star
 from cargoscope.sources import store
+from cargoscope.sources.parts import current_parts
 from cargoscope.streaming import tracking_stream as ts
 from tests.oracle import assert_same, duck
 
@@ -74,10 +75,12 @@ def test_inventory_batch_leaves_other_months_alone(spark, odd):
     month = F.date_format("date", "yyyy-MM")
     table = f"{tempfile.mkdtemp(dir='/tmp')}/inventory"
     jobs.merge_inventory_batch(spark, table, raw.filter(month.isin(months)))
-    before = [sorted(os.listdir(f"{table}/month={m}")) for m in months]
+    before, rows = current_parts(spark, table), jobs.stored_inventory(spark, table)
+    stored = _rows(rows)
     jobs.merge_inventory_batch(spark, table, raw.filter(F.col("date") == "2023-02-05"))
-    after = [sorted(os.listdir(f"{table}/month={m}")) for m in months]
-    assert [x == y for x, y in zip(before, after, strict=True)] == [True, False, True]
+    after = current_parts(spark, table)
+    assert [before[m] == after[m] for m in months] == [True, False, True]
+    assert _rows(rows) == stored  # a frame read before the merge stays valid
     assert _rows(jobs.stored_inventory(spark, table)) == _rows(inventory_clean(raw.filter(month.isin(months))))
 
 
