@@ -14,7 +14,7 @@ A shard that holds more vectors than fit a task is cut into blocks, and every
 pair of its blocks is searched, so a dense region costs time, not memory or links.
 
 Defined cases: vectors that are null, zero, or hold null or non-finite
-components link with nothing; equal vectors are searched once and linked with
+components link with nothing, nor do those of another length than most; equal vectors are searched once and linked with
 each other; repeated rows count as vectors of their own; an empty table gives an
 empty result; only the id and the vector are read.
 """
@@ -208,8 +208,11 @@ def _assign(centres: np.ndarray, overlap: int) -> Callable[[Iterator[pd.DataFram
 
 def shard_recall(
     vectors: DataFrame, audited: tuple[np.ndarray, np.ndarray], centres: np.ndarray, overlaps: list[int], least: float
-) -> list[float]:
-    """For each overlap, the mean share of an audited vector's near vectors that have a shard in common with it."""
+) -> list[float] | None:
+    """For each overlap, the mean share of an audited vector's near vectors that have a shard in common with it.
+
+    None if no audited vector has another one near it.
+    """
     ids, queries = audited
     widest = [_homes(queries, centres, overlap) for overlap in overlaps]
 
@@ -227,20 +230,31 @@ def shard_recall(
                         inside |= (widest[k][b] == home[a][:, None]).any(axis=1)
                     found[:, k + 1] += np.bincount(b[inside], minlength=len(ids))
         used = np.flatnonzero(found[:, 0])
-        yield pd.DataFrame({"query": used, "found": list(found[used])})
+        if len(used):  # an empty list column has no type
+            yield pd.DataFrame({"query": used, "found": list(found[used])})
 
     sums = [F.sum(F.get("found", F.lit(k))).alias(f"n{k}") for k in range(len(overlaps) + 1)]
     counts = vectors.select("vec", "x").mapInPandas(compare, "query long, found array<long>").groupBy("query").agg(*sums)
     table = np.array([r[1:] for r in counts.collect()], float).reshape(-1, len(overlaps) + 1)
-    return (table[:, 1:] / table[:, :1]).mean(axis=0).tolist() if len(table) else [1.0] * len(overlaps)
+    return (table[:, 1:] / table[:, :1]).mean(axis=0).tolist() if len(table) else None
 
 
 def sufficient_overlap(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float) -> int:
-    """The overlap, doubled until the audited vectors share shards with the vectors near them."""
-    audited = _sample(vectors, AUDITED, seed=1)
+    """The overlap, doubled until the audited vectors share shards with the vectors near them.
+
+    Where none of them has a near one, a larger sample is audited once. If that finds none
+    either, near vectors are too rare to measure and the overlap stays.
+    """
+    audited, larger = _sample(vectors, AUDITED, seed=1), False
     while overlap < len(centres):
         tried = [overlap, 2 * overlap, 4 * overlap]
-        for width, recall in zip(tried, shard_recall(vectors, audited, centres, tried, least), strict=True):
+        recalls = shard_recall(vectors, audited, centres, tried, least)
+        if recalls is None:
+            if larger:
+                break
+            audited, larger = _sample(vectors, 16 * AUDITED, seed=1), True
+            continue
+        for width, recall in zip(tried, recalls, strict=True):
             if recall >= LEAST_RECALL:
                 return width
         overlap *= 8
@@ -255,6 +269,11 @@ def embedding_links(vectors: DataFrame, least: float = SIMILARITY, overlap: int
     finite = ~F.exists(raw, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.coalesce(finite & (F.size("embedding") > 0) & (top > 0), F.lit(False))
     rows = vectors.select("vec_id", F.when(usable, F.xxhash64("embedding")).alias("same"), F.when(usable, scaled).alias("x"))
+    # Only vectors of one length can be compared: the most frequent one, the longer of equals.
+    width = F.size("x")
+    lengths = rows.where("same is not null").groupBy(width.alias("width")).count()
+    common = lengths.agg(F.max(F.struct("count", "width"))["width"]).first()[0]
+    rows = rows.withColumn("same", F.when(width == F.lit(common), F.col("same")))
     unique = (
         rows.where("same is not null")
         .groupBy(F.col("same").alias("vec"))
