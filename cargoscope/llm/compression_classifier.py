@@ -24,14 +24,17 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargoscope.llm.common import read_table
 
-# Labelled documents that the model learns from, at most, and characters of each.
+# Labelled documents that the model learns from, at most, and characters of them all, so that they fit the driver.
 TRAINING_DOCUMENTS = 6000
-TRAINING_CHARS = 20_000
+TRAINING_CHARS = 50_000_000
+# Windows that the ordinary dictionary is trained on, and those of one text; both are spread evenly.
+DICTIONARY_WINDOWS = 20_000
+TEXT_WINDOWS = 8
 WINDOW_BYTES = 192
 DICTIONARY_BYTES = 16 << 10
 LEVEL = 9
@@ -108,9 +111,14 @@ def telling_words(texts: list[str], toxic: list[bool]) -> list[str]:
     return sorted(worth, key=lambda w: (-worth[w], w))[:TELLING_WORDS]
 
 
+def _spread(items: list[bytes], most: int) -> list[bytes]:
+    """Every item, or every second or third and so on, so that no more are left."""
+    return items[:: -(-len(items) // most) or 1]
+
+
 def _dictionaries(texts: list[str], toxic: list[bool]) -> tuple[bytes, bytes]:
-    plain = [w for t, y in zip(texts, toxic, strict=True) if not y for w in _windows(t)[:8]]
-    ordinary = _trained(plain[:20_000], DICTIONARY_BYTES)
+    plain = [w for t, y in zip(texts, toxic, strict=True) if not y for w in _spread(_windows(t), TEXT_WINDOWS)]
+    ordinary = _trained(_spread(plain, DICTIONARY_WINDOWS), DICTIONARY_BYTES)
     return ordinary, " ".join(["", *reversed(telling_words(texts, toxic)), ""]).encode() + ordinary
 
 
@@ -164,15 +172,13 @@ def _score(text: str, model: Model, pair: tuple[zstandard.ZstdCompressor, zstand
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model | None:
-    """Fit the model on a bounded, repeatable sample of the labelled documents."""
-    chosen = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_DOCUMENTS)
-    rows = (
-        docs.select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text"))
-        .where(F.length("text") > 0)
-        .join(F.broadcast(chosen), "doc_id")
-        .limit(TRAINING_DOCUMENTS)
-        .collect()
-    )
+    """Fit the model on a bounded, repeatable sample of the labelled documents, each with its whole text."""
+    order = (F.xxhash64("doc_id"), F.col("toxic"))
+    chosen = labels.select("doc_id", "toxic").dropna().orderBy(*order).limit(TRAINING_DOCUMENTS)
+    rows = docs.select("doc_id", "text").where(F.length("text") > 0).join(F.broadcast(chosen), "doc_id")
+    # The window holds the lengths of the sample alone.
+    so_far = F.sum(F.length("text")).over(Window.orderBy(*order, F.xxhash64("text")))
+    rows = rows.withColumn("chars", so_far).where(F.col("chars") <= TRAINING_CHARS).limit(TRAINING_DOCUMENTS).collect()
     rows.sort(key=lambda r: (crc32(str(r["doc_id"]).encode()), r["text"]))
     return fit([r["text"] for r in rows], [r["toxic"] == 1 for r in rows])
 
