@@ -7,7 +7,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from cargoscope.llm import embedding_links, mixing, near_duplicates, secrets, tokens
+from cargoscope.llm import embedding_links, line_quality, mixing, near_duplicates, secrets, tokens
 
 
 def test_vectors_without_near_ones(spark):
@@ -50,3 +50,12 @@ def test_columns_named_like_added_ones_are_kept(spark):
     assert mixed.columns == docs.columns and {(r["size"], r.target) for r in mixed.collect()} == {(5, "mine")}
     clean = secrets.redact_secrets(docs).collect()
     assert {r.text_hash for r in clean} == set(range(8)) and all(secrets.REDACTED in r.text for r in clean)
+
+
+def test_boilerplate_lines_leave_the_kept_texts(spark):
+    own = [" ".join(f"w{i}x{j}" for j in range(80)) for i in range(60)]
+    rows = [(i, f"{text}\n\n  Shared  LINE of this host \nlast {i}" if i < 30 else text, "h", 1) for i, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    kept = {r.doc_id: r for r in line_quality.drop_poor(docs).collect()}
+    assert len(kept) == 60 and all(r.text == (f"{own[i]}\n\nlast {i}" if i < 30 else own[i]) for i, r in kept.items())
+    assert kept[3].n_chars == len(kept[3].text) and kept[40].n_chars == 1
