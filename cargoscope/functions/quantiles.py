@@ -6,13 +6,10 @@ values like arrival lags or shipment values, where a busy group can hold
 billions of distinct values. Here a percentile (linear interpolation between
 the two closest ranks, as numpy's default) is found in two passes:
 
-1. One aggregation counts each group and, for groups larger than
-   ``accuracy``, brackets the needed ranks with ``percentile_approx`` at
-   ``q ± margin/accuracy`` (its rank error is at most ``n/accuracy``).
-   Smaller groups are bracketed by their minimum and maximum.
+1. One aggregation counts each group and brackets the needed ranks with
+   ``percentile_approx`` at ``q ± margin/accuracy`` (its rank error is at most ``n/accuracy``).
 2. A second aggregation counts the values below the bracket and gathers only
-   those inside it: at most ``accuracy`` values for a small group and about
-   ``2·margin·n/accuracy`` for a large one, from which the two ranks are read.
+   those inside it, about ``2·margin·n/accuracy``, from which the two ranks are read.
 
 Rows inside the bracket are counted per distinct value first, so ties never pile up:
 only value-count pairs are gathered. The nearest value on each side of the bracket
