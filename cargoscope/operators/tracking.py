@@ -13,13 +13,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cargoscope.functions.quantiles import grouped_median
 from cargoscope.operators.clean import CTE_S, INVENTORY_COLUMNS, SHIPMENT_COLUMNS
+from cargoscope.sources.schemas import FACT_SHIPMENTS
 
 # Feed statuses that override the shipment's recorded status.
 FINAL_STATUSES = ["Delivered", "Cancelled", "Lost", "Delayed"]
 INVENTORY_KEY = ["product_id", "warehouse_id", "date"]
+# The stored shipment table: the cleaned columns, the status recorded first and the latest update.
+TRACKED_SHIPMENTS = (
+    StructType([*FACT_SHIPMENTS])
+    .add("recorded_status", "string").add("last_event_time", "timestamp").add("last_update_id", "long").add("last_status", "string")
+)
 
 
 def lag_seconds() -> F.Column:
@@ -146,6 +153,28 @@ def tracked_shipments(s: DataFrame) -> DataFrame:
     )
 
 
+def _with_latest(stored: DataFrame, updates: DataFrame, how: str) -> DataFrame:
+    """Stored shipments beside the latest update of each (``n_time``, ``n_id``, ``n_status``)."""
+    new = latest_updates(updates).select(
+        "shipment_id", F.col("last_event_time").alias("n_time"), F.col("last_update_id").alias("n_id"),
+        F.col("last_status").alias("n_status"))
+    return stored.join(new, "shipment_id", how)
+
+
+def _newer() -> F.Column:
+    """Whether that update is later than the one that the shipment holds."""
+    return F.col("n_time").isNotNull() & (
+        F.col("last_event_time").isNull()
+        | (F.struct("n_time", "n_id") > F.struct("last_event_time", "last_update_id"))
+    )
+
+
+def outdated_shipments(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Id and ship date of the stored shipments for which ``updates`` hold a later update."""
+    held = stored.select("shipment_id", "ship_date", "last_event_time", "last_update_id")
+    return _with_latest(held, updates, "inner").filter(_newer()).select("shipment_id", "ship_date")
+
+
 def merge_tracking(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert a batch of updates into the stored shipment table (from ``tracked_shipments``).
 
@@ -153,15 +182,8 @@ def merge_tracking(stored: DataFrame, updates: DataFrame) -> DataFrame:
     it holds; the status then follows the newest update if that is a final
     status, else the recorded one. Ids absent from the table are ignored.
     """
-    new = latest_updates(updates).select(
-        "shipment_id", F.col("last_event_time").alias("n_time"), F.col("last_update_id").alias("n_id"),
-        F.col("last_status").alias("n_status"))
-    j = stored.join(new, "shipment_id", "left")
-    take = F.col("n_time").isNotNull() & (
-        F.col("last_event_time").isNull()
-        | (F.struct("n_time", "n_id") > F.struct("last_event_time", "last_update_id"))
-    )
-    t = F.col("last_event_time")
+    j = _with_latest(stored, updates, "left")
+    take, t = _newer(), F.col("last_event_time")
     merged = j.select(
         *[c for c in stored.columns if c not in ("last_event_time", "last_update_id", "last_status", "status")],
         F.when(take, F.col("n_time")).otherwise(t).alias("last_event_time"),

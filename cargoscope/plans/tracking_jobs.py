@@ -38,18 +38,34 @@ def tracking_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return tracking.tracking_reconciliation(star(spark, folder).updates, shipments(spark, folder))
 
 
+def stored_shipments(spark: SparkSession, table: str) -> DataFrame:
+    """The stored shipment table with its tracking columns."""
+    return read_parts(spark, current_parts(spark, table).values(), tracking.TRACKED_SHIPMENTS)
+
+
 def apply_tracking_updates_to(spark: SparkSession, table: str, updates: DataFrame,
-                              base: DataFrame | None = None) -> str:
-    """Upsert ``updates`` into the stored shipment table ``table``; returns the new version's path.
+                              base: DataFrame | None = None) -> set[str]:
+    """Upsert ``updates`` into the stored shipment table ``table``; returns the rewritten ship months.
 
-    A table never written starts from ``base`` (the cleaned shipments).
+    The table is kept by ship month, since the shipments that a feed reports on left within a few months.
+    Months are searched by id and last update alone; only those that hold an outdated shipment are read in full
+    and written anew, so a batch that comes twice rewrites nothing. A table never written starts from ``base``
+    (the cleaned shipments).
     """
-    stored = store.read_table(spark, table)
-    if stored is None:
+    month = F.date_format("ship_date", "yyyy-MM")
+    parts = current_parts(spark, table)
+    if not parts:
         if base is None:
             raise ValueError(f"{table} does not exist and no base table was given")
-        stored = tracking.tracked_shipments(base)
-    return store.replace_table(tracking.merge_tracking(stored, updates), table)
+        parts = write_parts(tracking.merge_tracking(tracking.tracked_shipments(base), updates), table, month)
+        publish(spark, table, parts)
+        return set(parts)
+    outdated = tracking.outdated_shipments(stored_shipments(spark, table), updates)
+    months = {r[0] or NULL_PART for r in outdated.select(month).distinct().collect()}
+    if months:
+        before = read_parts(spark, [parts[m] for m in months], tracking.TRACKED_SHIPMENTS)
+        publish(spark, table, parts | write_parts(tracking.merge_tracking(before, updates), table, month))
+    return months
 
 
 def apply_tracking_updates(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -58,9 +74,9 @@ def apply_tracking_updates(spark: SparkSession, folder: str, table: str | None =
     By default every state of the raw shipments has one stored table.
     """
     if table is None:
-        table = store.home(spark, "shipment_status", store.fingerprint(spark, [f"{folder}/fact_shipments.parquet"]))
+        table = store.home(spark, "shipment_store", store.fingerprint(spark, [f"{folder}/fact_shipments.parquet"]))
     apply_tracking_updates_to(spark, table, star(spark, folder).updates, shipments(spark, folder))
-    return tracking.shipment_status_table(store.read_table(spark, table))
+    return tracking.shipment_status_table(stored_shipments(spark, table))
 
 
 def stored_inventory(spark: SparkSession, table: str) -> DataFrame:

@@ -47,15 +47,33 @@ def test_tracking_upsert_is_idempotent_and_split_free(spark, odd):
     root = tempfile.mkdtemp(dir="/tmp")
     once, split = f"{root}/once", f"{root}/split"
     jobs.apply_tracking_updates_to(spark, once, updates, s)
-    expected = _rows(tracking.shipment_status_table(store.read_table(spark, once)))
+    expected = _rows(tracking.shipment_status_table(jobs.stored_shipments(spark, once)))
     # Applying the same updates again changes nothing.
-    jobs.apply_tracking_updates_to(spark, once, updates, s)
-    assert _rows(tracking.shipment_status_table(store.read_table(spark, once))) == expected
+    assert jobs.apply_tracking_updates_to(spark, once, updates, s) == set()
+    assert _rows(tracking.shipment_status_table(jobs.stored_shipments(spark, once))) == expected
     # Batches by arrival half, applied newest first, give the same table.
     cut = updates.select(F.percentile_approx("ingest_time", 0.5)).first()[0]
     jobs.apply_tracking_updates_to(spark, split, updates.filter(F.col("ingest_time") >= cut), s)
     jobs.apply_tracking_updates_to(spark, split, updates.filter(F.col("ingest_time") < cut), s)
-    assert _rows(tracking.shipment_status_table(store.read_table(spark, split))) == expected
+    assert _rows(tracking.shipment_status_table(jobs.stored_shipments(spark, split))) == expected
+
+
+def test_tracking_upsert_leaves_other_months_alone(spark, odd):
+    s, updates = shipments(spark, odd), star(spark, odd).updates
+    table = f"{tempfile.mkdtemp(dir='/tmp')}/shipments"
+    jobs.apply_tracking_updates_to(spark, table, updates, s)
+    before, rows = current_parts(spark, table), jobs.stored_shipments(spark, table)
+    stored = _rows(rows)
+    one = s.filter("ship_date IS NOT NULL").orderBy("shipment_id").first()
+    late = updates.limit(1).withColumns({
+        "shipment_id": F.lit(one.shipment_id), "event_time": F.lit("2030-01-01").cast("timestamp"), "status": F.lit("Lost")})
+    month = f"{one.ship_date:%Y-%m}"
+    assert jobs.apply_tracking_updates_to(spark, table, late) == {month}
+    after = current_parts(spark, table)
+    assert {m for m in before if before[m] != after[m]} == {month} and before.keys() == after.keys()
+    assert _rows(rows) == stored  # a frame read before the merge stays valid
+    changed = set(_rows(jobs.stored_shipments(spark, table))) - set(stored)
+    assert [(r.shipment_id, r.status) for r in changed] == [(one.shipment_id, "Lost")]
 
 
 def test_inventory_batches_in_date_order(spark, odd):
