@@ -11,7 +11,7 @@ month, so date filters prune whole folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cargoscope.sources import store
@@ -46,18 +46,25 @@ def quarantine_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/_quarantine/{table}"
 
 
+def _store_counted(rows: DataFrame, path: str, month_of: str | None = None) -> int:
+    """Write the next version of a stored table, counting its rows on the way; rows of a month go together."""
+    parts = []
+    if month_of:
+        parts = ["month"]
+        rows = rows.withColumn("month", F.date_format(month_of, "yyyy-MM")).hint("rebalance", F.col("month"))
+    # Counted by the tasks that write, so that a task that runs again counts once.
+    written = Observation()
+    store.replace_table(rows.observe(written, F.count(F.lit(1)).alias("rows")), path, partition_by=parts)
+    return written.get["rows"]
+
+
 def load_table(spark: SparkSession, folder: str, root: str, table: str) -> tuple[int, int]:
     """Store one raw table and its quarantined rows; returns (loaded, quarantined) row counts."""
     rows = with_reason(read_raw(spark, folder, table), table)
-    columns = RAW_SCHEMAS[table].fieldNames()
-    loaded = rows.filter(F.col("reason").isNull()).select(*columns)
-    parts: tuple[str, ...] = ()
-    if table in MONTH_OF:
-        loaded = loaded.withColumn("month", F.date_format(MONTH_OF[table], "yyyy-MM"))
-        parts = ("month",)
-    loaded_path = store.replace_table(loaded, stored_path(root, table), partition_by=parts)
-    bad_path = store.replace_table(rows.filter(F.col("reason").isNotNull()), quarantine_path(root, table))
-    return spark.read.parquet(loaded_path).count(), spark.read.parquet(bad_path).count()
+    loaded = rows.filter(F.col("reason").isNull()).select(*RAW_SCHEMAS[table].fieldNames())
+    quarantined = rows.filter(F.col("reason").isNotNull())
+    return (_store_counted(loaded, stored_path(root, table), MONTH_OF.get(table)),
+            _store_counted(quarantined, quarantine_path(root, table)))
 
 
 def read_stored(spark: SparkSession, root: str, table: str) -> DataFrame:

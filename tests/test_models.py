@@ -171,6 +171,22 @@ def test_isolation_forest_flags_planted_outlier(spark):
     assert 0.05 * len(out) <= flagged <= 0.2 * len(out)
 
 
+def test_mean_path_matches_a_walk_down_each_tree():
+    rng = np.random.default_rng(8)
+    points, nodes, roots = rng.normal(size=(60, 4)), [], []
+    for _ in range(5):
+        roots.append(supplier_risk._grow(points[rng.choice(60, 32)], rng, 0, 5, nodes))
+    expected = []
+    for x in points:
+        paths = []
+        for at in roots:
+            while nodes[at][0] >= 0:
+                at = nodes[at][2] if x[nodes[at][0]] < nodes[at][1] else nodes[at][3]
+            paths.append(nodes[at][4])
+        expected.append(np.mean(paths))
+    assert np.allclose(supplier_risk._mean_path(points, np.array(nodes, float), np.array(roots)), expected)
+
+
 def test_pca_matches_numpy(spark):
     rng = np.random.default_rng(5)
     pts = rng.normal(size=(40, 8)) * np.array([3, 2, 1, 1, 0.5, 0.5, 0.2, 0.1])
