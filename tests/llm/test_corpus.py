@@ -122,12 +122,27 @@ def test_packing_round_trip(docs, rows, none, tokenizer):
     assert packing.pack_documents(none, tokenizer).count() == 0
 
 
-def test_local_search_only_improves():
-    lengths = np.random.default_rng(3).integers(1, 1024, 400)
-    first = [[i] for i in range(len(lengths))]
+def _best_fit(lengths, capacity):
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        fitting = [r for r in rooms if r >= length]
+        room = min(fitting) if fitting else capacity
+        if fitting:
+            rooms.remove(room)
+        rooms.append(room - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("low,high", [(1, 1023), (1, 60), (300, 1023), (341, 341), (1, 1)])
+def test_exchanges_empty_bins(low, high):
+    lengths = np.random.default_rng(3).integers(low, high, 1500, endpoint=True)
+    first = packing.next_fit(lengths, 1024)
     bins = packing.empty_bins(lengths, first, 1024)
     assert sorted(i for b in bins for i in b) == list(range(len(lengths)))
-    assert all(lengths[b].sum() <= 1024 for b in bins) and len(bins) < 1.1 * lengths.sum() / 1024 + 1
+    assert all(lengths[b].sum() <= 1024 for b in bins)
+    assert len(bins) <= 1.01 * _best_fit(lengths.tolist(), 1024) + 1
+    if high == 1023:
+        assert len(bins) < 0.9 * len(first)
 
 
 def test_training_order_is_a_permutation(docs, none, tokenizer):
