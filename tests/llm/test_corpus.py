@@ -243,6 +243,15 @@ def test_secrets_inside_words_are_candidates(spark):
     assert (4, token[1:]) in labels and labels[5, "//a.example/files/2024/report1.html"] == 0
 
 
+def test_every_value_behind_a_credential_name_is_a_candidate(spark):
+    # Credentials made up for this test.
+    texts = {"login with password=hunter2x9 now": "hunter2x9", "api_key=AbCdEfGhIjKlMnOpQrSt": "AbCdEfGhIjKlMnOpQrSt",
+             'PASSWORD : "s3cr!t" end': "s3cr!t", '{"user":"me","pwd":"ab1c"}': "ab1c", "the token: please wait": "please"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = secrets.label_findings(secrets.with_features(secrets.candidates(docs), [])).collect()
+    assert {(r.doc_id, r.value, r.label) for r in found} == {(i, v, float(i < 4)) for i, v in enumerate(texts.values())}
+
+
 def test_resampling_prefers_the_target(spark, none):
     common = _prose(7, 150).split()
     good = [(i, " ".join(random.Random(i).choices(common, k=100))) for i in range(60)]
