@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cargoscope.models import classifier
 from cargoscope.models.classifier import training_input
 
 
@@ -17,3 +18,7 @@ def test_training_input_is_a_plain_scan_in_few_partitions(spark, capsys):
     plan = capsys.readouterr().out
     assert "FileScan parquet" in plan and "Join" not in plan
     assert training_input(rows.limit(0)).count() == 0
+
+
+def test_forest_keeps_the_node_of_each_row():
+    assert classifier.candidate("random_forest", 1000).getCacheNodeIds()
