@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cargoscope.models import classifier
+from cargoscope.models import classifier, regressor
 from cargoscope.models.classifier import training_input
+from cargoscope.models.features import SEVERITY_CATEGORICAL, SEVERITY_NUMERIC
 
 
 def test_training_input_is_a_plain_scan_in_few_partitions(spark, capsys):
@@ -22,3 +23,21 @@ def test_training_input_is_a_plain_scan_in_few_partitions(spark, capsys):
 
 def test_forest_keeps_the_node_of_each_row():
     assert classifier.candidate("random_forest", 1000).getCacheNodeIds()
+
+
+def test_severity_rows_are_made_once(spark, monkeypatch):
+    monkeypatch.setattr(regressor, "CANDIDATES", ["ridge"])
+    made = spark.sparkContext.accumulator(0)
+
+    def count(x: int) -> int:
+        made.add(1)
+        return x % 17
+
+    label = F.udf(count, "int").asNondeterministic()
+    rows = spark.range(300).select(
+        F.concat(F.lit("S"), "id").alias("shipment_id"), label("id").alias("label"),
+        *[F.concat(F.lit(c), F.col("id") % 3).alias(c) for c in SEVERITY_CATEGORICAL],
+        *[((F.col("id") * (i + 3)) % 29).cast("double").alias(c) for i, c in enumerate(SEVERITY_NUMERIC)])
+    report, bundle, _ = regressor.train_severity_model(rows)
+    assert made.value == 300
+    assert report.first()["model"] == bundle.name == "ridge"
