@@ -33,6 +33,8 @@ from cargoscope.session import stored
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 50256
 SHARD_SEQUENCES = 4096
+# Sequences that a task hands over at once.
+BATCH_SEQUENCES = 1024
 ROUNDS = 6
 
 
@@ -57,23 +59,33 @@ def _sequences(ranks: bytes, size: int) -> Callable[[Iterator[pa.RecordBatch]],
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_from(ranks)
-        rest, first = np.zeros(0, "<u2"), None
-
-        def emit(ids: np.ndarray, owners: list) -> pa.RecordBatch:
-            rows = [x.tobytes() for x in ids.reshape(-1, size)]
-            return pa.record_batch([pa.array(owners, pa.int64()), pa.array(rows, pa.binary())], ["first_doc_id", "ids"])
+        found, owners, waiting = [], [], 0
+
+        def emit(stream: np.ndarray, lengths: list[int]) -> Iterator[pa.RecordBatch]:
+            starts = np.arange(0, len(stream) - size + 1, size)
+            holders = np.searchsorted(np.cumsum(lengths), starts, side="right")
+            for at in range(0, len(starts), BATCH_SEQUENCES):
+                first_ids = [owners[i] for i in holders[at : at + BATCH_SEQUENCES]]
+                ends = np.arange(len(first_ids) + 1, dtype=np.int32) * np.int32(2 * size)
+                data = stream[at * size : (at + len(first_ids)) * size]
+                rows = pa.Array.from_buffers(pa.binary(), len(first_ids), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+                yield pa.record_batch([pa.array(first_ids, pa.int64()), rows], ["first_doc_id", "ids"])
 
         for batch in batches:
             texts = encode_rows(tokenizer, batch.column("text"))
-            for doc_id, found in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                if not len(rest):
-                    first = doc_id
-                rest = np.concatenate([rest, np.append(found, END_OF_TEXT).astype("<u2")])
-                if full := len(rest) // size:
-                    yield emit(rest[: full * size], [first, *[doc_id] * (full - 1)])
-                    rest, first = rest[full * size :], doc_id
-        if len(rest):
-            yield emit(np.append(rest, np.full(size - len(rest), END_OF_TEXT, "<u2")), [first])
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
+                found.append(np.append(ids, END_OF_TEXT).astype("<u2"))
+                owners.append(doc_id)
+                waiting += len(found[-1])
+                if waiting >= size * BATCH_SEQUENCES:
+                    stream = np.concatenate(found)
+                    yield from emit(stream, [len(x) for x in found])
+                    # What is left belongs to the last document, or to nobody.
+                    waiting %= size
+                    found, owners = ([stream[-waiting:].copy()], [doc_id]) if waiting else ([], [])
+        if waiting:
+            found.append(np.full(-waiting % size, END_OF_TEXT, "<u2"))
+            yield from emit(np.concatenate(found), [len(x) for x in found])
 
     return cut
 
@@ -101,9 +113,9 @@ def write_training_order(
     )
     count = sequences.count()
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield rows.assign(slot=feistel_slots(rows["number"].to_numpy(), count, key)).drop(columns="number")
+    @F.pandas_udf("long")
+    def slot(numbers: pd.Series) -> pd.Series:
+        return pd.Series(feistel_slots(numbers.to_numpy(), count, key))
 
     def shard(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("slot")
@@ -112,7 +124,7 @@ def write_training_order(
             {"shard": rows["shard"].iloc[:1], "n": len(rows), "data": b"".join(rows["ids"]), "first_doc_ids": [first_ids]}
         )
 
-    placed = _numbered(sequences).mapInPandas(place, "first_doc_id long, ids binary, slot long")
+    placed = _numbered(sequences).select("first_doc_id", "ids", slot("number").alias("slot"))
     shards = (
         placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences))
         .groupBy("shard")

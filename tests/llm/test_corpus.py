@@ -9,11 +9,12 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cargoscope.llm import compression_classifier as cc
 from cargoscope.llm import embedding_links, line_quality, mixing, near_duplicates, packing, resampling, secrets
-from cargoscope.llm import sharding, token_order
+from cargoscope.llm import sharding, token_order, tokens
 from cargoscope.llm.tokens import TOKENIZER_FILE
 
 SCHEMA = "doc_id long, text string, source string, lang string, shard int, size string"
@@ -145,6 +146,21 @@ def test_exchanges_empty_bins(low, high):
         assert len(bins) < 0.9 * len(first)
 
 
+def test_token_sequences_come_in_few_batches(tokenizer):
+    texts = [f"Ship {n} left port {n * 7}." if n % 5 else None for n in range(2400)]
+    batches = [pa.record_batch([pa.array(range(at, at + 800)), pa.array(texts[at : at + 800], pa.string())], ["doc_id", "text"])
+               for at in (0, 800, 1600)]
+    ranks = tokens.load_ranks(tokenizer)
+    found = list(token_order._sequences(ranks, 8)(iter(batches)))
+    stream = [(n, i) for n, text in enumerate(texts)
+              for i in [*tokens.encode(tokens.tokenizer_from(ranks), text or "").tolist(), token_order.END_OF_TEXT]]
+    first_ids = [n for n, _ in stream[::8]]
+    stream += [(None, token_order.END_OF_TEXT)] * (-len(stream) % 8)
+    assert [x for b in found for x in b.column(0).to_pylist()] == first_ids
+    assert b"".join(x for b in found for x in b.column(1).to_pylist()) == np.array([i for _, i in stream], "<u2").tobytes()
+    assert len(found) <= 4
+
+
 def test_training_order_is_a_permutation(docs, none, tokenizer):
     for count in (1, 2, 5, 64, 1000):
         slots = token_order.feistel_slots(np.arange(count), count, key=9)
