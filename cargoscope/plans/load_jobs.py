@@ -38,12 +38,17 @@ def load_shipment_batch(spark: SparkSession, home: str, batch: DataFrame) -> set
     parts = current_parts(spark, home)
     everything = read_parts(spark, _folders(parts, SHIPMENTS), FACT_SHIPMENTS)
     known = everything.select("shipment_id", "ship_date").join(batch.select("shipment_id").distinct(), "shipment_id", "left_semi")
-    before = read_parts(spark, _folders(parts, SHIPMENTS, _months(known)), FACT_SHIPMENTS)
+    # Mostly few shipments come again. Once stored, their ids have a known size, so Spark need not
+    # shuffle whole months to join them.
+    known = stored(known, "known-shipments")
+    before = read_parts(spark, _folders(parts, SHIPMENTS, _months(known)), FACT_SHIPMENTS).join(
+        known.select("shipment_id"), "shipment_id", "left_semi")
     changes = stored(monthly.shipment_changes(before, batch), "shipment-changes")
     months = _months(changes.select("new.ship_date")) | _months(changes.filter("old IS NOT NULL").select("old.ship_date"))
     if not months:
         return months
-    kept = read_parts(spark, _folders(parts, SHIPMENTS, months), FACT_SHIPMENTS).join(changes, "shipment_id", "left_anti")
+    replaced = stored(changes.filter("old IS NOT NULL").select("shipment_id"), "replaced-shipments")
+    kept = read_parts(spark, _folders(parts, SHIPMENTS, months), FACT_SHIPMENTS).join(replaced, "shipment_id", "left_anti")
     shipments = write_parts(kept.unionByName(changes.select("shipment_id", "new.*")), home, F.expr(monthly.MONTH))
     figures = read_parts(spark, _folders(parts, FIGURES, months), monthly.FIGURES)
     figures = write_parts(monthly.updated_figures(figures, changes), home, F.col("ship_month"))

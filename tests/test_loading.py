@@ -54,6 +54,17 @@ def test_a_correction_moves_a_shipment_and_leaves_other_months_alone(spark, odd)
     assert sorted(figures.collect()) == old_rows  # frames read earlier stay valid
 
 
+def test_a_batch_is_compared_with_its_own_shipments_only(spark, odd, monkeypatch):
+    raw, home, compared = star(spark, odd).shipments, _home(), []
+    load_jobs.load_shipment_batch(spark, home, raw)
+    one = load_jobs.loaded_shipments(spark, home).filter("ship_date IS NOT NULL AND shipment_id IS NOT NULL").limit(1)
+    changes = load_jobs.monthly.shipment_changes
+    monkeypatch.setattr(load_jobs.monthly, "shipment_changes",
+                        lambda before, batch: compared.append(before.count()) or changes(before, batch))
+    assert load_jobs.load_shipment_batch(spark, home, one) == set()
+    assert compared == [1]
+
+
 def test_a_stopped_load_changes_nothing(spark, odd, monkeypatch):
     raw, home = star(spark, odd).shipments, _home()
     load_jobs.load_shipment_batch(spark, home, raw.filter("ship_date < '2023-06-01'"))
